@@ -51,3 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, e.g. `work_path(spark, "tables", "actuals_current")`."""
     return os.path.join(checkpoint_root(spark), "demandscope", *parts)
+
+
+def ship_by_value(module) -> None:
+    """Serialise the Python functions of `module` by value when Spark sends them to workers.
+
+    Grouped pandas steps run in Python worker processes; shipping their code
+    with the task means workers need no installed copy of this library.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
