@@ -104,3 +104,16 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def drop_leading_dot_slash(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"^\./", "")
+
+
+def with_fenced_columns(df, cols: dict):
+    """Add computed columns behind a generator node.
+
+    Catalyst inlines projected expressions into every filter and projection
+    that uses them; for large expressions (JSON parsing, regular expression
+    cascades) that multiplies the work and the generated code.  Producing the
+    columns through `inline(array(struct(...)))` evaluates them once per row
+    and keeps later filters above that point.
+    """
+    s = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select("*", F.inline(F.array(s)))
