@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandscope.functions.parsing import lenient_number, safe_ratio, strict_number
+from demandscope.functions import sqltext
+from demandscope.functions.parsing import lenient_number, safe_ratio
 from demandscope.operators import badcases as bc
 from demandscope.operators import scenes as sc
 from demandscope.operators import scoring as sco
@@ -276,3 +277,179 @@ def badcase_report(spark: SparkSession, tables_dir: str, output_path: str | None
     path = output_path or work_path(spark, "badcase_report")
     out.write.mode("overwrite").partitionBy("run_id").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over the tables
+# registered as views under their names; tests compare the two.
+
+_P = sqltext.pairs()
+_E = "(prediction - actual)"
+
+METRICS_OVERALL_SQL = f"""
+SELECT run_id,
+  CASE WHEN sum(actual) <> 0 THEN sum(abs({_E})) / sum(actual) END AS wape,
+  avg(CASE WHEN actual <> 0 THEN abs({_E}) / abs(actual) END) AS mape,
+  CASE WHEN sum(actual) <> 0 THEN sum({_E}) / sum(actual) END AS bias,
+  avg(abs({_E})) AS mae,
+  sqrt(avg({_E} * {_E})) AS rmse,
+  count(*) AS rows
+FROM {_P} p GROUP BY run_id
+"""
+
+EVALUATE_RUNS_SQL = f"""
+WITH m AS ({METRICS_OVERALL_SQL})
+SELECT run_id, 'wape' AS metric, wape AS value FROM m UNION ALL
+SELECT run_id, 'mape', mape FROM m UNION ALL
+SELECT run_id, 'bias', bias FROM m UNION ALL
+SELECT run_id, 'mae', mae FROM m UNION ALL
+SELECT run_id, 'rmse', rmse FROM m UNION ALL
+SELECT run_id, 'rows', CAST(rows AS DOUBLE) FROM m
+"""
+
+SCORED_ROWS_SQL = f"""
+SELECT * FROM (SELECT f.run_id, f.split, f.sku, f.store, f.ds,
+  {sqltext.strict_num('a.actual')} AS actual, {sqltext.strict_num('f.prediction')} AS prediction,
+  a.is_holiday, a.is_peak_day, a.is_long_tail, a.history_days, f.written_at, a.loaded_at
+FROM forecasts f JOIN actuals a ON f.sku = a.sku AND f.store = a.store AND f.ds = a.ds) t
+WHERE actual IS NOT NULL AND prediction IS NOT NULL
+"""
+
+ERROR_ROWS_SQL = f"""
+SELECT run_id, split, sku, store, ds, actual, prediction, {_E} AS error, abs({_E}) AS abs_error,
+  CASE WHEN actual <> 0 THEN abs({_E}) / abs(actual) END AS ape, 'run_id,split,sku,store,ds' AS key_columns
+FROM {_P} p
+"""
+
+METRICS_BY_LEVEL_SQL = f"""
+WITH p AS {_P},
+sd AS (SELECT run_id, store, ds, sum(actual) AS actual, sum(prediction) AS prediction FROM p GROUP BY run_id, store, ds)
+SELECT run_id, 'detail' AS level,
+  CASE WHEN sum(actual) <> 0 THEN sum(abs({_E})) / sum(actual) END AS wape,
+  CASE WHEN sum(actual) <> 0 THEN sum({_E}) / sum(actual) END AS bias, count(*) AS units FROM p GROUP BY run_id
+UNION ALL
+SELECT run_id, 'store_day', CASE WHEN sum(actual) <> 0 THEN sum(abs({_E})) / sum(actual) END,
+  CASE WHEN sum(actual) <> 0 THEN sum({_E}) / sum(actual) END, count(*) FROM sd GROUP BY run_id
+"""
+
+SPLIT_METRICS_SQL = f"""
+SELECT run_id, split,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN abs({_E}) END) / sum(actual) END AS wape,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN {_E} END) / sum(actual) END AS bias,
+  sum(actual) AS actual_sum, count(*) AS rows
+FROM {sqltext.pairs(drop_null=False)} p WHERE split IS NOT NULL GROUP BY run_id, split
+"""
+
+LEGACY_SHAPE_METRICS_SQL = f"""
+WITH d AS (SELECT run_id, split, store, ds, sum(actual) AS t, sum(prediction) - sum(actual) AS e
+  FROM {_P} p WHERE split IS NOT NULL GROUP BY run_id, split, store, ds)
+SELECT run_id, split, CASE WHEN sum(t) <> 0 THEN sum(abs(e)) / sum(t) END AS wape,
+  CASE WHEN sum(t) <> 0 THEN sum(e) / sum(t) END AS bias, count(*) AS rows FROM d GROUP BY run_id, split
+"""
+
+TARGET_QUANTILES_SQL = f"""
+WITH v AS (SELECT run_id, actual, row_number() OVER (PARTITION BY run_id ORDER BY actual) - 1 AS i,
+  count(*) OVER (PARTITION BY run_id) AS n FROM {sqltext.pairs('f.run_id', number=sqltext.lenient_num, drop_null=False)} p)
+SELECT run_id, any_value(n) AS n,
+  max(CASE WHEN i = least(n - 1, greatest(0, round_even((n - 1) * 0.25, 0))) THEN actual END) AS q25,
+  max(CASE WHEN i = least(n - 1, greatest(0, round_even((n - 1) * 0.5, 0))) THEN actual END) AS q50,
+  max(CASE WHEN i = least(n - 1, greatest(0, round_even((n - 1) * 0.75, 0))) THEN actual END) AS q75
+FROM v GROUP BY run_id
+"""
+
+STORE_CONTRIBUTION_SQL = f"""
+WITH s AS (SELECT run_id, store, sum(abs({_E})) AS abs_error_sum, sum(actual) AS actual_sum FROM {_P} p GROUP BY run_id, store),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY abs_error_sum DESC, store) AS rank,
+  sum(abs_error_sum) OVER (PARTITION BY run_id) AS total FROM s)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, store, abs_error_sum, actual_sum,
+  CASE WHEN actual_sum <> 0 THEN abs_error_sum / actual_sum END AS wape,
+  CASE WHEN total <> 0 THEN abs_error_sum / total END AS share
+FROM r WHERE rank <= 10
+"""
+
+RUN_LEADERBOARD_SQL = f"""
+WITH s AS (SELECT run_id, CASE WHEN sum(actual) <> 0 THEN sum(abs({_E})) / sum(actual) END AS test_wape,
+  CASE WHEN sum(actual) <> 0 THEN sum({_E}) / sum(actual) END AS test_bias, count(*) AS test_rows
+  FROM {_P} p WHERE split = 'test' GROUP BY run_id)
+SELECT r.loop_id, r.run_id, r.model_name, s.test_wape, s.test_bias, coalesce(s.test_rows, 0) AS test_rows,
+  CAST(row_number() OVER (PARTITION BY r.loop_id ORDER BY s.test_wape ASC NULLS LAST, r.run_id) AS INTEGER) AS rank
+FROM runs r LEFT JOIN s ON r.run_id = s.run_id
+"""
+
+BADCASES_TOPN_SQL = f"""
+WITH e AS (SELECT run_id, split, sku, store, ds, actual, prediction, {_E} AS error, abs({_E}) AS abs_error,
+  CASE WHEN actual <> 0 THEN abs({_E}) / abs(actual) END AS ape FROM {_P} p),
+l AS (SELECT 'top_abs_error' AS badcase_type, abs_error AS k, * FROM e
+  UNION ALL SELECT 'top_ape', ape, * FROM e WHERE ape IS NOT NULL
+  UNION ALL SELECT 'top_underestimate', -error, * FROM e WHERE error < 0
+  UNION ALL SELECT 'top_overestimate', error, * FROM e WHERE error > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, badcase_type ORDER BY k DESC, sku, store, ds) AS rank FROM l)
+SELECT run_id, badcase_type, CAST(rank AS INTEGER) AS rank, split, sku, store, ds, actual, prediction, error, abs_error, ape
+FROM r WHERE rank <= 10
+"""
+
+BADCASES_EXTREME_SQL = f"""
+WITH e AS (SELECT run_id, sku, store, ds, actual, prediction, abs({_E}) AS abs_error,
+  abs({_E}) / abs(actual) AS ape, CASE WHEN {_E} < 0 THEN 'extreme_underestimate' ELSE 'extreme_overestimate' END AS badcase_type
+  FROM {_P} p WHERE actual <> 0 AND {_E} <> 0 AND abs({_E}) / abs(actual) > 0.2 AND abs({_E}) > 10),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, badcase_type ORDER BY abs_error DESC, sku, store, ds) AS rank,
+  count(*) OVER (PARTITION BY run_id, badcase_type) AS total FROM e)
+SELECT run_id, badcase_type, CAST(rank AS INTEGER) AS rank, sku, store, ds, actual, prediction, abs_error, ape, total
+FROM r WHERE rank <= 10
+"""
+
+BADCASES_STREAK_SQL = f"""
+WITH e AS (SELECT run_id, sku, store, ds, actual, prediction, abs({_E}) AS abs_error,
+  CASE WHEN {_E} < 0 THEN -1 WHEN {_E} > 0 THEN 1 ELSE 0 END AS dir,
+  row_number() OVER (PARTITION BY run_id, sku, store ORDER BY ds, actual, prediction) AS pos FROM {_P} p),
+b AS (SELECT *, sum(CASE WHEN dir IS NOT DISTINCT FROM prev THEN 0 ELSE 1 END)
+  OVER (PARTITION BY run_id, sku, store ORDER BY pos) AS island
+  FROM (SELECT *, lag(dir) OVER (PARTITION BY run_id, sku, store ORDER BY pos) AS prev FROM e) x),
+s AS (SELECT run_id, sku, store, island, any_value(dir) AS dir, count(*) AS streak_length,
+  arg_min(ds, pos) AS streak_start_date, arg_max(ds, pos) AS streak_end_date, sum(abs_error) AS streak_abs_error_sum,
+  arg_min(struct_pack(ds := ds, actual := actual, prediction := prediction), (-abs_error, pos)) AS w
+  FROM b WHERE dir <> 0 GROUP BY run_id, sku, store, island HAVING count(*) >= 3),
+r AS (SELECT *, CASE WHEN dir < 0 THEN 'consecutive_underestimate' ELSE 'consecutive_overestimate' END AS badcase_type,
+  row_number() OVER (PARTITION BY run_id, dir ORDER BY streak_abs_error_sum DESC, sku, store, streak_start_date) AS rn FROM s)
+SELECT run_id, badcase_type, sku, store, w.ds AS ds, w.actual AS actual, w.prediction AS prediction,
+  CAST(streak_length AS INTEGER) AS streak_length, streak_start_date, streak_end_date, streak_abs_error_sum
+FROM r WHERE rn <= 10
+"""
+
+_SCENE_PAIRS = sqltext.pairs(
+    "f.run_id, f.split, f.sku, f.store, f.ds, a.is_holiday, a.is_peak_day, a.is_long_tail, a.history_days",
+    number=sqltext.lenient_num,
+    drop_null=False,
+)
+
+SCENE_ROWS_SQL = f"""
+WITH p AS {_SCENE_PAIRS},
+v AS (SELECT run_id, actual, row_number() OVER (PARTITION BY run_id ORDER BY actual) - 1 AS i,
+  count(*) OVER (PARTITION BY run_id) AS n FROM p),
+q AS (SELECT run_id,
+  max(CASE WHEN i = least(n - 1, greatest(0, round_even((n - 1) * 0.25, 0))) THEN actual END) AS q25,
+  max(CASE WHEN i = least(n - 1, greatest(0, round_even((n - 1) * 0.75, 0))) THEN actual END) AS q75 FROM v GROUP BY run_id)
+SELECT p.run_id, p.sku, p.store, p.ds, p.actual, p.prediction, concat_ws(';',
+  CASE WHEN dayofweek({sqltext.parse_day('p.ds')}) IN (0, 6) THEN 'weekend' ELSE 'weekday' END,
+  CASE WHEN NOT isnan(p.actual) AND NOT isnan(q.q75) AND p.actual >= q.q75 THEN 'high_target'
+       WHEN NOT isnan(p.actual) AND NOT isnan(q.q25) AND p.actual <= q.q25 THEN 'low_target' ELSE 'normal_target' END,
+  CASE WHEN isnan(p.prediction - p.actual) THEN 'exact' WHEN p.prediction - p.actual > 0 THEN 'overestimate'
+       WHEN p.prediction - p.actual < 0 THEN 'underestimate' ELSE 'exact' END,
+  CASE WHEN {sqltext.truthy('p.is_holiday')} THEN 'holiday' ELSE 'not_holiday' END,
+  CASE WHEN {sqltext.truthy('p.is_peak_day')} THEN 'peak_day' ELSE 'not_peak_day' END,
+  CASE WHEN {sqltext.truthy('p.is_long_tail')} THEN 'long_tail' ELSE 'not_long_tail' END,
+  CASE WHEN NOT isnan({sqltext.lenient_num('p.history_days')}) AND {sqltext.lenient_num('p.history_days')} < 30
+       THEN 'short_history' ELSE 'enough_history' END) AS scene
+FROM p JOIN q ON p.run_id = q.run_id
+"""
+
+SCENE_METRICS_SQL = f"""
+WITH s AS ({SCENE_ROWS_SQL}),
+t AS (SELECT run_id, scene, count(*) AS rows, sum(actual) AS actual_sum, sum(abs(prediction - actual)) AS abs_error_sum,
+  sum(prediction - actual) AS bias_sum FROM s GROUP BY run_id, scene)
+SELECT run_id, scene, rows, actual_sum, abs_error_sum, bias_sum,
+  CASE WHEN actual_sum <> 0 THEN abs_error_sum / actual_sum END AS wape,
+  CASE WHEN actual_sum <> 0 THEN bias_sum / actual_sum END AS bias,
+  CAST(row_number() OVER (PARTITION BY run_id ORDER BY coalesce(CASE WHEN actual_sum <> 0 THEN abs_error_sum / actual_sum END, -1) DESC, scene) AS INTEGER) AS rank
+FROM t
+"""
