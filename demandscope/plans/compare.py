@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandscope.functions import sqltext
 from demandscope.operators import badcases as bc
+from demandscope.plans import evaluation as evaluation_sql
 from demandscope.operators import logs as lg
 from demandscope.operators import scenes as sc
 from demandscope.operators import scoring as sco
@@ -159,3 +161,42 @@ def suggestion_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = lg.log_rule_counts(t.run_logs)
     badcase_counts = bc.top_lists(sco.with_errors(pairs)).groupBy("run_id").agg(F.count(F.lit(1)).alias("badcases"))
     return fire_rules(t.runs.select("run_id"), metrics, top, status, caps, logs, badcase_counts)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TEST = f"""(SELECT run_id,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN abs(prediction - actual) END) / sum(actual) END AS w,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN prediction - actual END) / sum(actual) END AS b,
+  count(*) AS n FROM {sqltext.pairs(drop_null=False)} p WHERE split = 'test' GROUP BY run_id)"""
+
+TRIAL_EXECUTE_SQL = f"""
+WITH c AS (SELECT r.run_id, r.baseline_run_id, coalesce(r.finished_at IS NOT NULL AND r.exit_code = 0, false) AS trained,
+  n.w AS nw, n.b AS nb, n.n AS nn, o.w AS ow, o.b AS ob
+  FROM runs r LEFT JOIN {_TEST} n ON n.run_id = r.run_id LEFT JOIN {_TEST} o ON o.run_id = r.baseline_run_id
+  WHERE r.baseline_run_id IS NOT NULL),
+v AS (SELECT run_id, baseline_run_id, trained,
+  CASE WHEN ow IS NOT NULL THEN ow ELSE 999.0 END AS old_wape,
+  CASE WHEN trained AND nw IS NOT NULL THEN nw ELSE 999.0 END AS new_wape,
+  CASE WHEN ow IS NOT NULL THEN coalesce(ob, 0.0) ELSE 0.0 END AS old_bias,
+  CASE WHEN trained AND nw IS NOT NULL THEN coalesce(nb, 0.0) ELSE 0.0 END AS new_bias,
+  coalesce(nn, 0) AS new_rows, ow IS NOT NULL AS baseline_found FROM c)
+SELECT run_id, baseline_run_id, old_wape, new_wape, old_bias, new_bias, new_rows,
+  round(old_wape - new_wape, 6) AS wape_delta, round(abs(new_bias) - abs(old_bias), 6) AS bias_delta,
+  CASE WHEN trained AND new_wape < 999 AND round(old_wape - new_wape, 6) > 0.005 AND round(abs(new_bias) - abs(old_bias), 6) < 0.02
+    THEN 'keep' ELSE 'rollback' END AS decision, baseline_found, new_wape = 999 AS retry
+FROM v
+"""
+
+METRIC_DELTAS_SQL = f"""
+WITH m AS ({evaluation_sql.EVALUATE_RUNS_SQL}),
+g AS (SELECT r.run_id, r.baseline_run_id, n.metric FROM runs r,
+  (VALUES ('wape'), ('mape'), ('bias'), ('mae'), ('rmse'), ('rows')) n(metric) WHERE r.baseline_run_id IS NOT NULL),
+x AS (SELECT g.*, o.value AS old_value, w.value AS new_value FROM g
+  LEFT JOIN m w ON w.run_id = g.run_id AND w.metric = g.metric
+  LEFT JOIN m o ON o.run_id = g.baseline_run_id AND o.metric = g.metric)
+SELECT run_id, baseline_run_id, metric, old_value, new_value, new_value - old_value AS delta,
+  coalesce(max(CASE WHEN metric = 'rows' THEN new_value END) OVER (PARTITION BY run_id)
+    <> max(CASE WHEN metric = 'rows' THEN old_value END) OVER (PARTITION BY run_id), true) AS population_mismatch
+FROM x
+"""

@@ -406,8 +406,8 @@ b AS (SELECT *, sum(CASE WHEN dir IS NOT DISTINCT FROM prev THEN 0 ELSE 1 END)
   OVER (PARTITION BY run_id, sku, store ORDER BY pos) AS island
   FROM (SELECT *, lag(dir) OVER (PARTITION BY run_id, sku, store ORDER BY pos) AS prev FROM e) x),
 s AS (SELECT run_id, sku, store, island, any_value(dir) AS dir, count(*) AS streak_length,
-  arg_min(ds, pos) AS streak_start_date, arg_max(ds, pos) AS streak_end_date, sum(abs_error) AS streak_abs_error_sum,
-  arg_min(struct_pack(ds := ds, actual := actual, prediction := prediction), (-abs_error, pos)) AS w
+  arg_min_null(ds, pos) AS streak_start_date, arg_max_null(ds, pos) AS streak_end_date, sum(abs_error) AS streak_abs_error_sum,
+  arg_min_null(struct_pack(ds := ds, actual := actual, prediction := prediction), (-abs_error, pos)) AS w
   FROM b WHERE dir <> 0 GROUP BY run_id, sku, store, island HAVING count(*) >= 3),
 r AS (SELECT *, CASE WHEN dir < 0 THEN 'consecutive_underestimate' ELSE 'consecutive_overestimate' END AS badcase_type,
   row_number() OVER (PARTITION BY run_id, dir ORDER BY streak_abs_error_sum DESC, sku, store, streak_start_date) AS rn FROM s)

@@ -139,3 +139,108 @@ def phase_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trial: the phase its workflow restarts from and the completed phases it skips."""
     return ph.resume_plan(_events(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FILES = "(SELECT DISTINCT snapshot, regexp_replace(path, '^\\./', '') AS path, size_bytes, mtime, sha256, header, content FROM repo_files)"
+_EVENTS = "(SELECT DISTINCT * FROM phase_events)"
+_CLASSES = f"""(SELECT snapshot, path, size_bytes, lower(regexp_extract(path, '[^/]*$')) AS name,
+  lower(regexp_extract(regexp_extract(path, '[^/]*$'), '^.+(\\.[^.]+)$', 1)) AS suffix, header
+  FROM {_FILES} f WHERE NOT list_has_any(string_split(path, '/')[1:-2],
+    ['.git', '.venv', '__pycache__', 'node_modules', 'archive', 'backup', 'backups']))"""
+
+
+def _hint(words: list[str]) -> str:
+    hay = "(name || chr(10) || coalesce(lower(header), ''))"
+    return "(" + " OR ".join(f"contains({hay}, '{w}')" for w in words) + ")"
+
+
+FILE_CLASSES_SQL = f"""
+SELECT snapshot, path,
+  suffix IN ('.py', '.ipynb', '.sql', '.md') AS is_code,
+  name IN ('config.yaml', 'config.yml', 'params.yaml', 'model_config.yaml', 'feature_config.yaml')
+    OR suffix IN ('.yaml', '.yml', '.json') AS is_config,
+  suffix = '.log' OR name IN ('train.log', 'eval.log', 'training.log', 'pipeline.log') AS is_log,
+  suffix IN ('.csv', '.parquet', '.xlsx') AS is_data,
+  name IN ('train.py', 'main.py', 'run.py', 'evaluate.py', 'eval.py', 'run_train.py') AS is_entrypoint,
+  suffix IN ('.csv', '.parquet', '.xlsx') AND {_hint(sn.PREDICTION_HINTS)} AS is_prediction,
+  suffix IN ('.csv', '.parquet', '.xlsx') AND {_hint(sn.ACTUAL_HINTS)} AS is_actual,
+  suffix IN ('.csv', '.parquet', '.xlsx') AND {_hint(sn.METRIC_HINTS)} AS is_metric
+FROM {_CLASSES} c
+"""
+
+ARTIFACT_STATUS_SQL = f"""
+WITH c AS ({FILE_CLASSES_SQL}),
+n AS (SELECT s.snapshot, count(CASE WHEN c.is_prediction THEN 1 END) AS p, count(CASE WHEN c.is_actual THEN 1 END) AS a,
+  count(CASE WHEN c.is_log THEN 1 END) AS l FROM (SELECT DISTINCT snapshot FROM repo_files) s LEFT JOIN c ON c.snapshot = s.snapshot
+  GROUP BY s.snapshot)
+SELECT snapshot, p AS prediction_files, CASE p WHEN 0 THEN 'missing' WHEN 1 THEN 'high' ELSE 'ambiguous' END AS prediction_status,
+  a AS actual_files, CASE a WHEN 0 THEN 'missing' WHEN 1 THEN 'high' ELSE 'ambiguous' END AS actual_status,
+  l AS log_files, CASE l WHEN 0 THEN 'missing' WHEN 1 THEN 'high' ELSE 'ambiguous' END AS log_status,
+  CASE WHEN p = 1 AND a = 1 THEN 'full' ELSE 'diagnostic' END AS mode FROM n
+"""
+
+FILE_MANIFEST_SQL = f"""
+WITH k AS (SELECT snapshot, path, size_bytes, sha256 FROM {_FILES} f
+  WHERE (path IN ('src', 'configs', 'scripts') OR path LIKE 'src/%' OR path LIKE 'configs/%' OR path LIKE 'scripts/%')
+    AND NOT list_has_any(string_split(path, '/')[1:-2], ['__pycache__', '.venv', 'archive']) AND NOT suffix(path, '.pyc'))
+SELECT *, count(*) OVER (PARTITION BY snapshot) AS files, sum(size_bytes) OVER (PARTITION BY snapshot) AS total_bytes FROM k
+"""
+
+MANIFEST_DIFF_SQL = f"""
+WITH f AS {_FILES}, r AS (SELECT run_id, baseline_run_id FROM runs WHERE baseline_run_id IS NOT NULL),
+n AS (SELECT r.run_id, f.path, f.sha256 FROM r JOIN f ON f.snapshot = r.run_id),
+o AS (SELECT r.run_id, f.path, f.sha256 FROM r JOIN f ON f.snapshot = r.baseline_run_id)
+SELECT coalesce(n.run_id, o.run_id) AS run_id, coalesce(n.path, o.path) AS path,
+  CASE WHEN o.sha256 IS NULL THEN 'A' WHEN n.sha256 IS NULL THEN 'D' ELSE 'M' END AS change,
+  o.sha256 AS old_sha256, n.sha256 AS new_sha256
+FROM n FULL OUTER JOIN o ON n.run_id = o.run_id AND n.path = o.path
+WHERE o.sha256 IS NULL OR n.sha256 IS NULL OR o.sha256 <> n.sha256
+"""
+
+PICK_OUTPUTS_SQL = f"""
+WITH c AS (SELECT snapshot, path, size_bytes, header,
+  CASE WHEN regexp_full_match(regexp_extract(path, '[^/]*$'), '.*_package_detail\\.csv') THEN 1
+       WHEN regexp_full_match(regexp_extract(path, '[^/]*$'), '.*\\.csv') THEN 2 END AS pattern_no
+  FROM {_FILES} f WHERE regexp_full_match(path, 'output/[^/]+'))
+SELECT snapshot, arg_min_null(path, (pattern_no, path)) AS path, CAST(min(pattern_no) AS INTEGER) AS pattern_no,
+  arg_min_null(size_bytes, (pattern_no, path)) AS size_bytes, arg_min_null(header, (pattern_no, path)) AS header
+FROM c WHERE pattern_no IS NOT NULL GROUP BY snapshot
+"""
+
+DATA_REFS_SQL = f"""
+SELECT snapshot, path, size_bytes, mtime,
+  CASE WHEN header IS NOT NULL THEN sha256(regexp_replace(header, '^\\s+|\\s+$', '', 'g')) END AS header_sha256,
+  CASE WHEN header IS NOT NULL THEN string_split(regexp_replace(regexp_replace(header, '^\\s+|\\s+$', '', 'g'), '^\\x{{FEFF}}', ''), ',') END AS columns
+FROM {_FILES} f WHERE suffix(path, '.csv')
+"""
+
+FAILURE_CLASS_SQL = f"""
+SELECT run_id, phase, attempt, status,
+  CASE WHEN starts_with(error, 'history_eval_only contract invalid') THEN 'history_eval_contract_error'
+       WHEN starts_with(error, 'training command timed out') THEN 'train_timeout'
+       WHEN starts_with(error, 'training failed') THEN 'train_error'
+       WHEN starts_with(error, 'prediction contract invalid') THEN 'output_contract_error'
+       WHEN contains(error, 'timed out') THEN 'metric_timeout'
+       WHEN starts_with(error, 'prediction file missing') THEN 'missing_prediction'
+       WHEN starts_with(error, 'calculate_metrics.py failed') THEN 'metric_error'
+       ELSE 'eval_error' END AS failure_class
+FROM {_EVENTS} e WHERE error IS NOT NULL
+"""
+
+_FINAL = f"""(SELECT run_id, phase, arg_max_null(attempt, (attempt, started_at)) AS attempt, arg_max_null(status, (attempt, started_at)) AS status,
+  arg_max_null(artifacts, (attempt, started_at)) AS artifacts, arg_max_null(started_at, (attempt, started_at)) AS started_at,
+  arg_max_null(ended_at, (attempt, started_at)) AS ended_at FROM {_EVENTS} e GROUP BY run_id, phase)"""
+
+MISSING_ARTIFACTS_SQL = f"""
+WITH r AS (SELECT * FROM (VALUES {", ".join(f"('{p}', '{a}')" for p, arts in sn.REQUIRED_ARTIFACTS.items() for a in arts)}) t(phase, artifact))
+SELECT f.run_id, f.phase, r.artifact, f.status FROM {_FINAL} f JOIN r ON r.phase = f.phase
+WHERE NOT list_contains(f.artifacts, r.artifact)
+"""
+
+PHASE_STATUS_SQL = f"""
+SELECT phase, status, count(*) AS trials, sum(attempt) AS attempts, count(CASE WHEN attempt > 1 THEN 1 END) AS retried,
+  avg(CASE WHEN ended_at IS NOT NULL THEN epoch(ended_at) - epoch(started_at) END) AS mean_seconds
+FROM {_FINAL} f GROUP BY phase, status
+"""
