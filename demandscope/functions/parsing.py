@@ -37,9 +37,17 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as literal characters, for the regex-free trim below.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (Unicode aware, like str.strip())."""
-    return F.regexp_replace(col_of(c), rf"^{WS}+|{WS}+$", "")
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def strict_number(c: str | Column, *, allow_infinity: bool = True) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandscope.functions.parsing import lenient_number, safe_ratio, strict_number
+from demandscope.functions.parsing import lenient_number, safe_ratio, strict_number, with_fenced_columns
 
 JOIN_KEYS = ["sku", "store", "ds"]
 ACTUAL_CARRIED = ["is_holiday", "is_peak_day", "is_long_tail", "history_days", "loaded_at"]
@@ -43,8 +43,15 @@ def forecast_pairs(
     join.  With `drop_null`, rows whose value is NULL are removed before the
     shuffle (a pair needs both values).
     """
-    f = forecasts.select(*forecast_cols, *JOIN_KEYS, number(F.col("prediction")).alias("prediction"))
-    a = actuals.select(*JOIN_KEYS, number(F.col("actual")).alias("actual"), *actual_cols)
+    # Parsed values are produced behind a generator so the NULL filter below
+    # does not evaluate the parsing expression a second time.
+    f = with_fenced_columns(forecasts.select(*forecast_cols, *JOIN_KEYS, F.col("prediction").alias("_raw")), {
+        "prediction": number(F.col("_raw"))
+    }).drop("_raw")
+    a = with_fenced_columns(actuals.select(*JOIN_KEYS, F.col("actual").alias("_raw"), *actual_cols), {
+        "actual": number(F.col("_raw"))
+    }).drop("_raw")
+    a = a.select(*JOIN_KEYS, "actual", *actual_cols)
     if drop_null:
         f = f.where(F.col("prediction").isNotNull())
         a = a.where(F.col("actual").isNotNull())
@@ -128,23 +135,42 @@ def metrics_long(wide: DataFrame, by: tuple[str, ...] = ("run_id",)) -> DataFram
 def level_metrics(pairs: DataFrame) -> DataFrame:
     """WAPE and bias per run at item-store-day detail and at store-day totals, side by side.
 
-    The store-day grain is a second aggregation over the same pairs; Spark
-    partially aggregates it before its shuffle, so the detail pairs are not
-    shuffled twice.
+    One pass: pairs are first summed per (run, store, day) (which Spark
+    aggregates partially before its shuffle), keeping the pair-level absolute
+    error sum beside the totals; both grains are then read off that table.
     """
-    def wb(df: DataFrame, level: str) -> DataFrame:
-        e = F.col("prediction") - F.col("actual")
-        return df.groupBy("run_id").agg(
-            safe_ratio(F.sum(F.abs(e)), F.sum("actual")).alias("wape"),
-            safe_ratio(F.sum(e), F.sum("actual")).alias("bias"),
-            F.count(F.lit(1)).alias("units"),
-        ).select("run_id", F.lit(level).alias("level"), "wape", "bias", "units")
-
-    detail = wb(pairs, "detail")
-    store_day = pairs.groupBy("run_id", "store", "ds").agg(
-        F.sum("actual").alias("actual"), F.sum("prediction").alias("prediction")
+    e = F.col("prediction") - F.col("actual")
+    sd = pairs.groupBy("run_id", "store", "ds").agg(
+        F.sum("actual").alias("_a"),
+        F.sum("prediction").alias("_p"),
+        F.sum(F.abs(e)).alias("_abs"),
+        F.count(F.lit(1)).alias("_n"),
     )
-    return detail.unionByName(wb(store_day, "store_day"))
+    per_run = sd.groupBy("run_id").agg(
+        F.sum("_a").alias("_a"),
+        F.sum("_abs").alias("_abs"),
+        F.sum(F.col("_p") - F.col("_a")).alias("_e"),
+        F.sum(F.abs(F.col("_p") - F.col("_a"))).alias("_sd_abs"),
+        F.sum("_n").alias("_n"),
+        F.count(F.lit(1)).alias("_sd_n"),
+    )
+    levels = F.explode(
+        F.array(
+            F.struct(
+                F.lit("detail").alias("level"),
+                safe_ratio(F.col("_abs"), F.col("_a")).alias("wape"),
+                safe_ratio(F.col("_e"), F.col("_a")).alias("bias"),
+                F.col("_n").alias("units"),
+            ),
+            F.struct(
+                F.lit("store_day").alias("level"),
+                safe_ratio(F.col("_sd_abs"), F.col("_a")).alias("wape"),
+                safe_ratio(F.col("_e"), F.col("_a")).alias("bias"),
+                F.col("_sd_n").alias("units"),
+            ),
+        )
+    )
+    return per_run.select("run_id", levels.alias("_l")).select("run_id", "_l.level", "_l.wape", "_l.bias", "_l.units")
 
 
 def contract_split_metrics(pairs_with_nulls: DataFrame, by: tuple[str, ...] = ("run_id", "split")) -> DataFrame:
