@@ -9,6 +9,7 @@ predicate pushdown happen in Catalyst, not here).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "forecasts",
@@ -30,8 +31,43 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# A table smaller than this is never spread out (the extra shuffle would cost more than it saves).
+FAN_OUT_MIN_BYTES = 4 << 20
+# Spread so that each task gets at least this much input.
+FAN_OUT_BYTES_PER_TASK = 1 << 20
+
+
+def _size_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table.
+
+    Parquet splits by row group, so a sizeable table written as a single row
+    group is scanned by one task however many cores there are, and every
+    operator fused into that scan (parsing, a broadcast join, the partial
+    top-N sort) runs single-threaded.  When the scan has fewer partitions
+    than the default parallelism and the table is big enough, its rows are
+    hash-partitioned over more tasks right after the scan.  Tables made of
+    many files or row groups, the normal case at scale, are read as they are.
+    """
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
+    if parts >= cores:
+        return df
+    size = _size_bytes(spark, path)
+    if size < FAN_OUT_MIN_BYTES:
+        return df
+    want = int(min(cores, size // FAN_OUT_BYTES_PER_TASK))
+    # Hash partitioning on every column is deterministic on recomputation and,
+    # unlike round-robin, needs no local sort first.
+    return df.repartition(want, *[F.col(c) for c in df.columns]) if want > parts else df
 
 
 class Tables:
