@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandscope.functions import sqltext
-from demandscope.functions.parsing import lenient_number, safe_ratio
+from demandscope.functions.parsing import lenient_number, safe_ratio, strict_number
 from demandscope.operators import badcases as bc
 from demandscope.operators import scenes as sc
 from demandscope.operators import scoring as sco
@@ -453,3 +453,46 @@ SELECT run_id, scene, rows, actual_sum, abs_error_sum, bias_sum,
   CAST(row_number() OVER (PARTITION BY run_id ORDER BY coalesce(CASE WHEN actual_sum <> 0 THEN abs_error_sum / actual_sum END, -1) DESC, scene) AS INTEGER) AS rank
 FROM t
 """
+
+
+def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and split: how much of the forecast could be scored.
+
+    Counts forecast rows, rows whose exact (sku, store, ds) key has at least
+    one actual row, rows with a usable prediction, and rows that form at
+    least one scorable pair; a run scored on a thin or shifted population
+    shows up here before its WAPE is trusted.  Actual keys are reduced to one
+    flag per key before the join, so the join never multiplies rows.
+    """
+    t = Tables(spark, tables_dir)
+    keys = t.actuals.groupBy(*sco.JOIN_KEYS).agg(
+        F.lit(True).alias("_has_key"), F.bool_or(strict_number(F.col("actual")).isNotNull()).alias("_has_value")
+    )
+    f = t.forecasts.select("run_id", "split", *sco.JOIN_KEYS, strict_number(F.col("prediction")).isNotNull().alias("_pred_ok"))
+    x = f.join(keys, sco.JOIN_KEYS, "left")
+    has_key = F.coalesce(F.col("_has_key"), F.lit(False))
+    scorable = F.col("_pred_ok") & F.coalesce(F.col("_has_value"), F.lit(False))
+    out = x.groupBy("run_id", "split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(has_key).alias("with_actual"),
+        F.count_if(F.col("_pred_ok")).alias("with_prediction"),
+        F.count_if(scorable).alias("scorable"),
+    )
+    return out.withColumns(
+        {
+            "actual_coverage": F.col("with_actual") / F.col("rows"),
+            "scorable_share": F.col("scorable") / F.col("rows"),
+        }
+    )
+
+
+FORECAST_COVERAGE_SQL = f"""
+WITH k AS (SELECT sku, store, ds, bool_or({sqltext.strict_num('actual')} IS NOT NULL) AS has_value FROM actuals GROUP BY sku, store, ds),
+x AS (SELECT f.run_id, f.split, {sqltext.strict_num('f.prediction')} IS NOT NULL AS pred_ok, k.sku IS NOT NULL AS has_key,
+  coalesce(k.has_value, false) AS has_value FROM forecasts f LEFT JOIN k ON f.sku = k.sku AND f.store = k.store AND f.ds = k.ds)
+SELECT run_id, split, count(*) AS rows, count(CASE WHEN has_key THEN 1 END) AS with_actual,
+  count(CASE WHEN pred_ok THEN 1 END) AS with_prediction, count(CASE WHEN pred_ok AND has_value THEN 1 END) AS scorable,
+  count(CASE WHEN has_key THEN 1 END) / count(*) AS actual_coverage,
+  count(CASE WHEN pred_ok AND has_value THEN 1 END) / count(*) AS scorable_share
+FROM x GROUP BY run_id, split
+"""
