@@ -36,6 +36,9 @@ SUPPLEMENT_KEYS = ["supplement", "text", "message", "raw"]
 AUTO_SUGGESTION = "keep"
 RECOVERY_ACTIONS = ["resume", "retry-stage", "skip-stage"]
 
+# Lookup kinds of the answer search.
+_SAME_TRIAL, _ANY_TRIAL, _CHAT = "card_trial", "card_any", "chat"
+
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 ACTION_COLUMNS = [
@@ -219,8 +222,13 @@ def first_answers(
 
     c = cards if card_filter is None else cards.where(card_filter)
     c = c.withColumn("_p", _card_payload(card_extra))
-    with_trial = c.where(F.col("trial_id").isNotNull() & (F.col("trial_id") != ""))
-    no_trial = c.where(F.col("trial_id").isNull() | (F.col("trial_id") == "")).withColumn("_all", F.lit(1))
+    trial = F.coalesce(F.col("trial_id"), F.lit(""))
+    cards_ev = c.select(
+        F.when(trial == "", F.lit(_ANY_TRIAL)).otherwise(F.lit(_SAME_TRIAL)).alias("_dom"),
+        trial.alias("_key"),
+        F.col("received_at").cast("double").alias("_et"),
+        "_p",
+    )
 
     allowed = reviewers.where(F.col("allowed")).select(F.col("reviewer_id").alias("sender_id")).distinct()
     m = messages.where(F.col("msg_type") == "text").withColumn("_ms", create_ms("create_time"))
@@ -228,21 +236,39 @@ def first_answers(
     if message_filter is not None:
         m = m.where(message_filter)
     m = m.withColumn("_p", _message_payload(message_extra))
-
-    card_same = next_event(
-        req.where(F.col("trial_id").isNotNull()), with_trial, key=["trial_id"], query_time="_card_from",
-        event_time="received_at", payload=F.col("_p"), strict=False, bucket_width=bucket_seconds, out="a1",
-    )
-    card_any = next_event(
-        req.withColumn("_all", F.lit(1)), no_trial, key=["_all"], query_time="_card_from",
-        event_time="received_at", payload=F.col("_p"), strict=False, bucket_width=bucket_seconds, out="a2",
+    msg_ev = m.select(F.lit(_CHAT).alias("_dom"), F.col("chat_id").alias("_key"), F.col("_ms").cast("double").alias("_et"), "_p")
+
+    # One lookup pass for three kinds of answers: cards of the same trial and
+    # trial-less cards (seconds, at most one second early), and chat messages
+    # (milliseconds, strictly after the request).
+    lookups = req.select(
+        "qid",
+        F.explode(
+            F.array(
+                F.struct(F.lit(_SAME_TRIAL).alias("_dom"), F.col("trial_id").alias("_key"), F.col("_card_from").alias("_qt")),
+                F.struct(F.lit(_ANY_TRIAL).alias("_dom"), F.lit("").alias("_key"), F.col("_card_from").alias("_qt")),
+                F.struct(F.lit(_CHAT).alias("_dom"), F.col("chat_id").alias("_key"), F.col("_msg_from").alias("_qt")),
+            )
+        ).alias("_l"),
+    ).select("qid", "_l._dom", "_l._key", "_l._qt").where(F.col("_key").isNotNull())
+    is_chat = F.col("_dom") == _CHAT
+    hits = next_event(
+        lookups,
+        cards_ev.unionByName(msg_ev),
+        key=["_dom", "_key"],
+        query_time="_qt",
+        event_time="_et",
+        payload=F.col("_p"),
+        strict=is_chat,
+        bucket_width=F.when(is_chat, F.lit(bucket_seconds * 1000.0)).otherwise(F.lit(bucket_seconds)),
+        out="_hit",
     )
-    msg = next_event(
-        req, m, key=["chat_id"], query_time="_msg_from", event_time="_ms", payload=F.col("_p"),
-        strict=True, bucket_width=bucket_seconds * 1000.0, out="a3",
+    per_request = hits.groupBy("qid").agg(
+        F.min(F.when(F.col("_dom") != _CHAT, F.col("_hit"))).alias("_card"),
+        F.min(F.when(F.col("_dom") == _CHAT, F.col("_hit"))).alias("a3"),
     )
-    out = req.join(card_same, "qid", "left").join(card_any, "qid", "left").join(msg, "qid", "left")
-    card = F.least(F.col("a1"), F.col("a2"))
+    out = req.join(per_request, "qid", "left")
+    card = F.col("_card")
     card = F.when(F.col("deadline").isNull() | (card["t"] <= F.col("deadline")), card)
     message = F.when(
         F.col("deadline").isNull() | (F.col("a3")["ms"] <= F.col("deadline") * 1000.0), F.col("a3")
