@@ -63,7 +63,9 @@ def scene_rows(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Every pair (all matches, lenient numbers) with its scene label."""
     pairs = lenient_pairs(forecasts, actuals, actual_cols=("is_holiday", "is_peak_day", "is_long_tail", "history_days"))
     q = nearest_rank_quantiles(pairs, ["run_id"], "actual", {"_q25": 0.25, "_q75": 0.75}, count_name="_n")
-    tagged = pairs.join(q, "run_id", "inner")
+    # One row per run: broadcast, so the pairs are never shuffled by run id (a
+    # single run may hold a large share of all pairs).
+    tagged = pairs.join(F.broadcast(q), "run_id", "inner")
     return tagged.select(
         "run_id",
         "split",
@@ -104,7 +106,7 @@ def ranked_scenes(totals: DataFrame) -> DataFrame:
 def with_share(totals: DataFrame) -> DataFrame:
     """Share of the run's total absolute error carried by each scene."""
     run_total = totals.groupBy("run_id").agg(F.sum("abs_error_sum").alias("_total"))
-    return totals.join(run_total, "run_id").withColumn("share", safe_ratio(F.col("abs_error_sum"), F.col("_total"))).drop(
+    return totals.join(F.broadcast(run_total), "run_id").withColumn("share", safe_ratio(F.col("abs_error_sum"), F.col("_total"))).drop(
         "_total"
     )
 

@@ -144,7 +144,7 @@ def store_contribution(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
     run_total = per_store.groupBy("run_id").agg(F.sum("abs_error_sum").alias("_total"))
     w = Window.partitionBy("run_id").orderBy(F.col("abs_error_sum").desc(), F.col("store").asc())
     top = per_store.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return top.join(run_total, "run_id").select(
+    return top.join(F.broadcast(run_total), "run_id").select(
         "run_id",
         "rank",
         "store",
