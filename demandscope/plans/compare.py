@@ -15,7 +15,7 @@ from demandscope.operators import snapshots as sn
 from demandscope.operators.anomalies import anomaly_rows
 from demandscope.operators.attempts import KEEP_MAX_BIAS_GROWTH, KEEP_MIN_WAPE_GAIN
 from demandscope.operators.lineage import INVALID_WAPE
-from demandscope.session import work_path
+from demandscope.session import job_output
 from demandscope.sources.tables import Tables
 
 
@@ -84,7 +84,7 @@ def comparisons(forecasts: DataFrame, actuals: DataFrame, runs: DataFrame) -> Da
 def trial_execute(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Score each candidate's test split, compare with its baseline, decide keep or rollback, write the records."""
     t = Tables(spark, tables_dir)
-    out = output_path or work_path(spark, "trial_execute")
+    out = output_path or job_output(spark, "trial_execute", tables_dir)
     comparisons(t.forecasts, t.actuals, t.runs).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -16,7 +16,7 @@ from demandscope.operators import badcases as bc
 from demandscope.operators import scenes as sc
 from demandscope.operators import scoring as sco
 from demandscope.operators.quantiles import approx_quantiles, nearest_rank_quantiles
-from demandscope.session import work_path
+from demandscope.session import job_output
 from demandscope.sources.tables import Tables
 
 
@@ -53,7 +53,7 @@ def evaluate_runs(spark: SparkSession, tables_dir: str, output_path: str | None
     t = Tables(spark, tables_dir)
     wide = sco.run_metrics(sco.forecast_pairs(t.forecasts, t.actuals, forecast_cols=("run_id",)))
     long = sco.metrics_long(wide)
-    out = output_path or work_path(spark, "evaluate_runs")
+    out = output_path or job_output(spark, "evaluate_runs", tables_dir)
     long.write.mode("overwrite").parquet(f"{out}/metrics")
     failed = t.forecasts.select("run_id").distinct().join(wide.select("run_id"), "run_id", "left_anti")
     failed.withColumn("reason", F.lit("no valid prediction-actual pair")).write.mode("overwrite").parquet(f"{out}/failed")
@@ -214,7 +214,7 @@ def scene_report(spark: SparkSession, tables_dir: str, output_path: str | None =
     out = sc.with_share(_scene_totals(spark, tables_dir)).select(
         "run_id", "scene", "rows", "actual_sum", "abs_error_sum", "bias_sum", "wape", "bias", "share"
     )
-    path = output_path or work_path(spark, "scene_report")
+    path = output_path or job_output(spark, "scene_report", tables_dir)
     out.write.mode("overwrite").partitionBy("run_id").parquet(path)
     return spark.read.parquet(path).select(
         "run_id", "scene", "rows", "actual_sum", "abs_error_sum", "bias_sum", "wape", "bias", "share"
@@ -274,7 +274,7 @@ def badcases_streak(spark: SparkSession, tables_dir: str, n: int = bc.TOP_N) ->
 def badcase_report(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The union of each run's eight bad-case lists, written partitioned by run."""
     out = bc.all_badcases(_errors(spark, tables_dir))
-    path = output_path or work_path(spark, "badcase_report")
+    path = output_path or job_output(spark, "badcase_report", tables_dir)
     out.write.mode("overwrite").partitionBy("run_id").parquet(path)
     return spark.read.parquet(path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandscope.functions.parsing import parse_day, strict_number, strip_ws
 from demandscope.operators import actuals as act
-from demandscope.session import work_path
+from demandscope.session import job_output
 from demandscope.sources.sinks import merge_by_key, replace_partitions
 from demandscope.sources.tables import Tables
 
@@ -46,7 +46,7 @@ def ingest_forecasts(spark: SparkSession, tables_dir: str, output_path: str | No
     the same table.
     """
     clean, quarantine = clean_forecasts(Tables(spark, tables_dir).forecasts)
-    out = output_path or work_path(spark, "ingest_forecasts")
+    out = output_path or job_output(spark, "ingest_forecasts", tables_dir)
     replace_partitions(clean, f"{out}/clean", ["run_id", "split"])
     replace_partitions(quarantine, f"{out}/quarantine", ["run_id"])
     return spark.read.schema(clean.schema).parquet(f"{out}/clean").select(*CLEAN_FORECAST_COLUMNS)
@@ -75,7 +75,7 @@ def merge_actuals(typed_rows: DataFrame, path: str) -> DataFrame:
 def ingest_actuals(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Upsert loaded actuals into the current actuals table; rows with an unparseable day are quarantined."""
     raw = Tables(spark, tables_dir).actuals
-    out = output_path or work_path(spark, "ingest_actuals")
+    out = output_path or job_output(spark, "ingest_actuals", tables_dir)
     act.quarantined(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     typed = act.typed_actuals(raw).where(F.col("day").isNotNull())
     return merge_actuals(typed, f"{out}/current")

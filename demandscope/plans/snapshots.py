@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandscope.operators import phases as ph
 from demandscope.operators import snapshots as sn
-from demandscope.session import work_path
+from demandscope.session import job_output
 from demandscope.sources.sinks import merge_by_key
 from demandscope.sources.tables import Tables
 
@@ -114,7 +114,7 @@ def experiment_scan(spark: SparkSession, tables_dir: str, output_path: str | Non
             F.coalesce("oversized", F.lit(0)).cast("long").alias("oversized"),
         )
     )
-    return merge_by_key(scan, output_path or work_path(spark, "experiment_scan"), ["snapshot"], buckets=16)
+    return merge_by_key(scan, output_path or job_output(spark, "experiment_scan", tables_dir), ["snapshot"], buckets=16)
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,16 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def job_output(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The default output folder of a job run over the tables in `tables_dir`.
+
+    One folder per (job, input folder): rerunning a job on the same tables
+    replaces or merges into its own earlier output, and runs over different
+    tables never share a keyed table.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, job, tag)
