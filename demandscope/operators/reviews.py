@@ -294,3 +294,32 @@ def _least_struct(a: Column, b: Column) -> Column:
             F.when(pick_a, a["phase"]).otherwise(b["phase"]).alias("phase"),
         )
     )
+
+
+def card_payload_commands(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Commands from raw card-callback payloads (JSON text).
+
+    The command is `action.value.command`, followed by the trimmed
+    `action.form_value.suggestion` when there is one; it is classified with the
+    review-command rules.  `trial_id` comes from `action.value.trial_id`
+    (empty when absent) and a non-empty `action.value.phase` replaces the
+    classified phase.
+    """
+    v = F.try_parse_json(F.col(payload_col))
+    x = with_fenced_columns(payloads, {"_pv": v})
+
+    def get(path: str) -> Column:
+        return F.try_variant_get(F.col("_pv"), path, "string")
+
+    command = F.coalesce(get("$.action.value.command"), F.lit(""))
+    suggestion = strip_ws(F.coalesce(get("$.action.form_value.suggestion"), F.lit("")))
+    text = F.when(suggestion != "", strip_ws(F.concat_ws(" ", command, suggestion))).otherwise(command)
+    x = with_command(x.withColumn("_text", text), "_text", prefix="_c_")
+    phase = get("$.action.value.phase")
+    return x.select(
+        "*",
+        F.col("_c_action").alias("action"),
+        F.when(phase.isNotNull() & (phase != ""), phase).otherwise(F.col("_c_phase")).alias("phase"),
+        F.col("_c_supplement").alias("supplement"),
+        F.coalesce(get("$.action.value.trial_id"), F.lit("")).alias("trial_id"),
+    ).drop("_pv", "_text", "_c_action", "_c_phase", "_c_supplement")
