@@ -91,6 +91,7 @@ def parse_action_lines(lines: DataFrame) -> DataFrame:
         "_received_at": received_at,
         **{f"_{k}": _field_text(v, f"$.{k}") for k in ("trial_id", "action", "supplement", "phase", "reviewer", "raw")},
         "_supplement_v": F.try_variant_get(v, "$.supplement", "variant"),
+        "_raw_is_text": F.coalesce(_vtype(F.try_variant_get(v, "$.raw", "variant")) == "STRING", F.lit(False)),
     })
     parsed = objects.select(
         "log_file",
@@ -98,6 +99,7 @@ def parse_action_lines(lines: DataFrame) -> DataFrame:
         F.col("_received_at").alias("received_at"),
         *[F.col(f"_{k}").alias(k) for k in ("trial_id", "action", "supplement", "phase", "reviewer", "raw")],
         "_supplement_v",
+        "_raw_is_text",
         "line",
     )
     return parsed.withColumn("_status", F.when(F.col("received_at").isNull(), "rejected").otherwise("ok"))
@@ -105,7 +107,7 @@ def parse_action_lines(lines: DataFrame) -> DataFrame:
 
 def action_records(lines: DataFrame) -> DataFrame:
     """Accepted card-callback records (rejected and broken lines left out)."""
-    return parse_action_lines(lines).where(F.col("_status") == "ok").select(*ACTION_COLUMNS, "_supplement_v")
+    return parse_action_lines(lines).where(F.col("_status") == "ok").select(*ACTION_COLUMNS, "_supplement_v", "_raw_is_text")
 
 
 def rejected_action_lines(lines: DataFrame) -> DataFrame:
@@ -154,9 +156,12 @@ def create_ms(c: str | Column = "create_time") -> Column:
 
 
 def card_commands(records: DataFrame) -> DataFrame:
-    """Classify each card's reviewer text (`raw` when non-empty, else the logged action)."""
+    """Classify each card's reviewer text (`raw` when it is a non-empty string, else the logged action)."""
     raw = strip_ws(F.col("raw"))
-    text = F.when(raw.isNotNull() & (raw != ""), F.col("raw")).otherwise(F.col("action"))
+    raw_ok = raw.isNotNull() & (raw != "")
+    if "_raw_is_text" in records.columns:
+        raw_ok = raw_ok & F.col("_raw_is_text")
+    text = F.when(raw_ok, F.col("raw")).otherwise(F.col("action"))
     c = with_command(records, text, prefix="_c_")
     return c.select(
         "log_file",
