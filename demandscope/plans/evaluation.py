@@ -66,7 +66,7 @@ def metrics_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract WAPE, bias, actual sum and row count per run and split (split as stored)."""
+    """WAPE, bias, actual sum and row count per run and split (split as stored), scored as the run-output contract does."""
     pairs = _pairs(spark, tables_dir, drop_null=False).where(F.col("split").isNotNull())
     return sco.contract_split_metrics(pairs)
 
