@@ -244,3 +244,15 @@ SELECT phase, status, count(*) AS trials, sum(attempt) AS attempts, count(CASE W
   avg(CASE WHEN ended_at IS NOT NULL THEN epoch(ended_at) - epoch(started_at) END) AS mean_seconds
 FROM {_FINAL} f GROUP BY phase, status
 """
+
+RESUME_PLAN_SQL = f"""
+WITH f AS {_FINAL},
+o AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{p}')" for i, p in enumerate(ph.PHASE_ORDER, start=1))}) t(pos, phase)),
+g AS (SELECT r.run_id, o.pos, o.phase, f.status FROM (SELECT DISTINCT run_id FROM f) r CROSS JOIN o
+  LEFT JOIN f ON f.run_id = r.run_id AND f.phase = o.phase),
+p AS (SELECT run_id, min(CASE WHEN coalesce(status, '') <> 'completed' THEN pos END) AS rp FROM g GROUP BY run_id)
+SELECT p.run_id, o.phase AS resume_phase,
+  coalesce((SELECT list(phase ORDER BY pos) FROM o o2 WHERE p.rp IS NULL OR o2.pos < p.rp), []) AS skipped,
+  (SELECT status FROM g WHERE g.run_id = p.run_id AND g.pos = p.rp) AS last_status
+FROM p LEFT JOIN o ON o.pos = p.rp
+"""
