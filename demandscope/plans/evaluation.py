@@ -496,3 +496,12 @@ SELECT run_id, split, count(*) AS rows, count(CASE WHEN has_key THEN 1 END) AS w
   count(CASE WHEN pred_ok AND has_value THEN 1 END) / count(*) AS scorable_share
 FROM x GROUP BY run_id, split
 """
+
+POSITIONAL_PAIRS_SQL = """
+WITH f AS (SELECT run_id, sku, ds, prediction, row_number() OVER (PARTITION BY run_id
+  ORDER BY sku NULLS FIRST, store NULLS FIRST, ds NULLS FIRST, written_at NULLS FIRST, prediction NULLS FIRST) AS pos FROM forecasts),
+a AS (SELECT sku, ds, actual, row_number() OVER (
+  ORDER BY sku NULLS FIRST, store NULLS FIRST, ds NULLS FIRST, loaded_at NULLS FIRST, actual NULLS FIRST) AS pos FROM actuals)
+SELECT f.run_id, f.pos, f.sku AS pred_sku, f.ds AS pred_ds, f.prediction, a.sku AS actual_sku, a.ds AS actual_ds, a.actual
+FROM f JOIN a ON f.pos = a.pos
+"""

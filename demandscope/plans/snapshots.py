@@ -256,3 +256,34 @@ SELECT p.run_id, o.phase AS resume_phase,
   (SELECT status FROM g WHERE g.run_id = p.run_id AND g.pos = p.rp) AS last_status
 FROM p LEFT JOIN o ON o.pos = p.rp
 """
+
+MANIFEST_FILTER_SQL = f"""
+SELECT snapshot, path,
+  CAST(CASE WHEN path = 'src' OR starts_with(path, 'src/') THEN 1
+       WHEN regexp_full_match(path, 'configs/.*\\.yaml') THEN 2
+       WHEN path = 'scripts/train.py' OR starts_with(path, 'scripts/train.py/') THEN 3
+       WHEN path = 'output' OR starts_with(path, 'output/') THEN 4 END AS INTEGER) AS spec_no
+FROM {_FILES} f
+WHERE path = 'src' OR starts_with(path, 'src/') OR regexp_full_match(path, 'configs/.*\\.yaml')
+   OR path = 'scripts/train.py' OR starts_with(path, 'scripts/train.py/') OR path = 'output' OR starts_with(path, 'output/')
+"""
+
+CONTRACT_CHECK_SQL = f"""
+WITH p AS ({PICK_OUTPUTS_SQL}),
+s AS (SELECT DISTINCT snapshot FROM repo_files),
+x AS (SELECT s.snapshot, p.path, p.size_bytes, p.header,
+  CASE WHEN p.header IS NOT NULL THEN string_split(regexp_replace(p.header, '^\\x{{FEFF}}', ''), ',') END AS columns
+  FROM s LEFT JOIN p ON p.snapshot = s.snapshot)
+SELECT snapshot, path,
+  CASE WHEN path IS NULL THEN 'missing_file'
+       WHEN size_bytes > 1000000000 THEN 'too_large'
+       WHEN header IS NULL OR header = '' THEN 'no_header'
+       WHEN NOT list_contains(columns, 'split') THEN 'no_split_column'
+       WHEN (list_has_any(columns, ['true_pos_cnt', 'true_real_qty_sum', 'actual', 'y_true'])
+             AND list_has_any(columns, ['pred_pos_cnt', 'pred_real_qty_sum', 'prediction', 'y_pred']))
+         OR list_has_all(columns, ['true_pos_cnt', 'error_pos_cnt', 'abs_error_pos_cnt'])
+         OR list_has_all(columns, ['true_real_qty_sum', 'error', 'abs_error']) THEN 'ok'
+       ELSE 'no_metric_columns' END AS verdict,
+  columns
+FROM x
+"""
