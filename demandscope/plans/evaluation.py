@@ -505,3 +505,21 @@ a AS (SELECT sku, ds, actual, row_number() OVER (
 SELECT f.run_id, f.pos, f.sku AS pred_sku, f.ds AS pred_ds, f.prediction, a.sku AS actual_sku, a.ds AS actual_ds, a.actual
 FROM f JOIN a ON f.pos = a.pos
 """
+
+_SCENE_TOTALS = f"""(SELECT run_id, scene, count(*) AS rows, sum(actual) AS actual_sum, sum(abs(prediction - actual)) AS abs_error_sum,
+  sum(prediction - actual) AS bias_sum FROM ({SCENE_ROWS_SQL}) s GROUP BY run_id, scene)"""
+
+SCENE_REPORT_SQL = f"""
+SELECT run_id, scene, rows, actual_sum, abs_error_sum, bias_sum,
+  CASE WHEN actual_sum <> 0 THEN abs_error_sum / actual_sum END AS wape,
+  CASE WHEN actual_sum <> 0 THEN bias_sum / actual_sum END AS bias,
+  CASE WHEN sum(abs_error_sum) OVER (PARTITION BY run_id) <> 0
+    THEN abs_error_sum / sum(abs_error_sum) OVER (PARTITION BY run_id) END AS share
+FROM {_SCENE_TOTALS} t
+"""
+
+SCENE_CONTRIBUTION_SQL = f"""
+WITH r AS ({SCENE_REPORT_SQL}),
+k AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY abs_error_sum DESC, coalesce(wape, -1) DESC, scene) AS rank FROM r)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, scene, abs_error_sum, wape, share FROM k WHERE rank <= 3
+"""
