@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandscope.functions import sqltext
 from demandscope.functions.parsing import parse_day, strict_number, strip_ws
 from demandscope.operators import actuals as act
 from demandscope.session import job_output
@@ -79,3 +80,16 @@ def ingest_actuals(spark: SparkSession, tables_dir: str, output_path: str | None
     act.quarantined(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     typed = act.typed_actuals(raw).where(F.col("day").isNotNull())
     return merge_actuals(typed, f"{out}/current")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INGEST_ACTUALS_SQL = f"SELECT * FROM {sqltext.base_actuals()} b"
+
+INGEST_FORECASTS_SQL = f"""
+SELECT run_id, lower({sqltext.strip('split')}) AS split, {sqltext.strip('sku')} AS sku, {sqltext.strip('store')} AS store,
+  day, prediction, written_at
+FROM (SELECT run_id, split, sku, store, written_at, {sqltext.strict_num('prediction', infinity=False)} AS prediction,
+  {sqltext.parse_day('ds')} AS day FROM (SELECT DISTINCT * FROM forecasts) d) x
+WHERE prediction IS NOT NULL AND day IS NOT NULL
+"""
