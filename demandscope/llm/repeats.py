@@ -12,6 +12,7 @@ they are followed up to the minimum length and no further, and a start is a repe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from demandscope.llm.texts import read
 ANCHOR = 32
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i, 1])) for i in range(256)], np.uint32)
 ROWS_AT_ONCE = 20_000
+PIECES_HELD = 100_000  # distinct pieces that a task counts before it passes them on
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,27 +73,44 @@ def _anchor_rows(length: int):
     return rows
 
 
-def _piece_rows(length: int, key_at: int, text_at: int, with_text: bool):
-    """The text around each repeated anchor; `found` is the last column, a list of anchors."""
+def _pieces(batches: Iterator[pa.RecordBatch], length: int, key_at: int, text_at: int) -> Iterator[tuple[int, dict, int, bytes]]:
+    """Key, anchor, hash and text of the piece around each repeated anchor; the last column lists the anchors."""
+    for batch in batches:
+        for i in range(0, len(batch), 256):
+            part = batch.slice(i, 256)
+            for key, text, found in zip(*(part.column(c).to_pylist() for c in (key_at, text_at, part.num_columns - 1)), strict=True):
+                data = text.encode()
+                for anchor in found:
+                    piece = data[anchor["start"] : anchor["start"] + anchor["n"] + length - 1]
+                    yield key, anchor, xxhash.xxh64_intdigest(piece) - (1 << 63), piece
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
-                out = {"key": [], "anchor": [], "piece_hash": [], "start": [], "n": [], "offset": [], "piece": []}
-                for key, text, found in zip(part.column(key_at).to_pylist(), part.column(text_at).to_pylist(), part.column(part.num_columns - 1).to_pylist(), strict=True):
-                    data = text.encode()
-                    for a in found:
-                        piece = data[a["start"] : a["start"] + a["n"] + length - 1]
-                        out["key"].append(key)
-                        out["piece_hash"].append(xxhash.xxh64_intdigest(piece) - (1 << 63))
-                        out["piece"].append(piece if with_text else None)
-                        for name in ("anchor", "start", "n", "offset"):
-                            out[name].append(a[name])
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds, strict=True)], list(out))
 
-    return rows
+def _in_runs(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while run := list(islice(rows, ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*run, strict=True), schema, strict=True)], schema=schema)
+
+
+def _places(length: int, *at: int):
+    """Where each piece is found."""
+    schema = pa.schema([("key", pa.int64()), ("anchor", pa.int64()), ("piece_hash", pa.int64()), ("start", pa.int32())])
+    return lambda batches: _in_runs(((key, a["anchor"], h, a["start"]) for key, a, h, _ in _pieces(batches, length, *at)), schema)
+
+
+def _distinct_pieces(length: int, *at: int):
+    """Pieces with their numbers of copies, so that common ones leave a task once for many."""
+    schema = pa.schema([("anchor", pa.int64()), ("piece_hash", pa.int64()), ("n", pa.int32()), ("offset", pa.int32()), ("piece", pa.binary()), ("copies", pa.int64())])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        copies: dict[tuple, int] = {}
+        for _, a, piece_hash, piece in _pieces(batches, length, *at):
+            piece = (a["anchor"], piece_hash, a["n"], a["offset"], piece)
+            copies[piece] = copies.get(piece, 0) + 1
+            if len(copies) >= PIECES_HELD:
+                yield from ((*piece, n) for piece, n in copies.items())
+                copies.clear()
+        yield from ((*piece, n) for piece, n in copies.items())
+
+    return lambda batches: _in_runs(counted(batches), schema)
 
 
 def repeated_starts(groups: np.ndarray, pieces: list[bytes], offsets: np.ndarray, length: int) -> np.ndarray:
@@ -196,11 +215,11 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     found = found.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", "offset")).alias("_found"))
     around = dealt.join(found, F.col("_key") == F.col("key")).drop("key")
-    schema = "key long, anchor long, piece_hash long, start int, n int, offset int, piece binary"
-    pieces = lambda with_text: around.mapInArrow(_piece_rows(length, len(columns), columns.index(text_col), with_text), schema)
-    distinct = pieces(True).groupBy("anchor", "piece_hash").agg(*[F.first(c).alias(c) for c in ("n", "offset", "piece")], F.count("*").alias("copies"))
-    runs = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeat_rows(length), "anchor long, piece_hash long, first int, last int")
-    spans = pieces(False).select("key", "anchor", "piece_hash", "start").join(runs, ["anchor", "piece_hash"])
+    at = (len(columns), columns.index(text_col))
+    distinct = around.mapInArrow(_distinct_pieces(length, *at), "anchor long, piece_hash long, n int, offset int, piece binary, copies long").repartition("anchor")
+    distinct = distinct.groupBy("anchor", "piece_hash").agg(*[F.first(c).alias(c) for c in ("n", "offset", "piece")], F.sum("copies").alias("copies"))
+    runs = distinct.sortWithinPartitions("anchor").mapInArrow(_repeat_rows(length), "anchor long, piece_hash long, first int, last int")
+    spans = around.mapInArrow(_places(length, *at), "key long, anchor long, piece_hash long, start int").join(runs, ["anchor", "piece_hash"])
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length - 1).alias("last"))
     spans = spans.groupBy("key").agg(F.collect_list(span).alias("_spans"))
     cut = F.arrow_udf(_cut, "kept binary, n_removed long, n_spans long")
