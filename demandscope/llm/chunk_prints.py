@@ -97,8 +97,9 @@ def with_successors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     firsts = sorted(tuple(r) for r in rows.groupBy("range").agg(F.max("id")).collect())
     # Ids fall, so the first text of a range follows the last one of the range above it.
     guests = [(first, firsts[(i + 1) % len(firsts)][0]) for i, (_, first) in enumerate(firsts) if first is not None]
+    # One row per range, so never more than there are partitions.
     guests = spark.createDataFrame(guests, "first long, before int")
-    rows = rows.join(guests, F.col("id") == F.col("first"), "left")
+    rows = rows.join(F.broadcast(guests), F.col("id") == F.col("first"), "left")
     places = F.array(F.struct(F.col("range").alias("place"), F.lit(False).alias("guest")), F.struct(F.col("before").alias("place"), F.lit(True).alias("guest")))
     rows = rows.withColumn("at", F.explode(F.filter(places, lambda p: p["place"].isNotNull()))).select("at.place", "at.guest", "id", "text")
     return rows.repartitionById(len(cuts) + 1, "place").sortWithinPartitions("place", "guest", F.desc("id"), "text")

@@ -16,10 +16,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandscope.llm.texts import WORD, read
+from demandscope.llm.texts import read, slices, utf8
 from demandscope.session import checkpoint_root
 
 ORDER_BITS = 12  # a source's shuffled order is totalled in 2**12 buckets
@@ -27,8 +29,25 @@ TIME_RANGES = 1 << 14  # ranges per unit of virtual time; all targets are met ne
 LATEST = 2.0  # copies after this time share one range
 
 
-def word_count(text):
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+FEW_SOURCES = 100_000  # tables with a row per source are broadcast up to this size
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    counts = []
+    for run in slices(texts):
+        data, ends = utf8(run)
+        word = ~SPACE[data]
+        begins = word & np.append(True, ~word[:-1])[: len(word)]
+        inner = ends[:-1][np.diff(ends) > 0]
+        begins[inner] = word[inner]  # a text's first word begins with the text
+        counts.append(np.diff(np.append(0, np.cumsum(begins))[ends]))
+    return pa.array(np.concatenate(counts) if counts else np.zeros(0, np.int64), pa.int64())
+
+
+def word_count(text: Column) -> Column:
+    """Words between blanks and control spaces; 0 for null."""
+    return F.arrow_udf(_count_words, "long")(text)
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, max_rounds: int) -> list[float]:
@@ -72,7 +91,7 @@ def mix_sources(
     turn = [w for _, w in zip(sizes, cycle(weights), strict=False)]
     budget = share * sum(r[1] for r in sizes)
     targets = share_out([r[1] for r in sizes], turn, budget, max_rounds)
-    # One row per source; Spark broadcasts it only if it is small.
+    spread = F.broadcast if len(sizes) <= FEW_SOURCES else lambda table: table
     queues = spark.createDataFrame(
         [(r[0], r[1], t) for r, t in zip(sizes, targets, strict=True)],
         f"source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double",
@@ -87,7 +106,7 @@ def mix_sources(
     within = Window.partitionBy("source", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     sent = rows.withColumn("sent", F.sum("place.size").over(within))
     sent = sent.join(ahead, same(sent, ahead) & (sent["bucket"] == ahead["bucket"])).select(sent["source"], "place", (F.col("ahead") + F.col("sent")).alias("sent"))
-    copies = sent.join(queues, same(sent, queues)).select(sent["source"], "place", "sent", "source_size", "target")
+    copies = sent.join(spread(queues), same(sent, queues)).select(sent["source"], "place", "sent", "source_size", "target")
     copies = copies.where("target > 0").withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_rounds - 1))))
     finish = (F.col("round") * F.col("source_size") + F.col("sent")) / F.col("target")
     copies = copies.withColumn("finish", finish)
@@ -110,7 +129,7 @@ def mix_sources(
 
     n = F.when(F.col("_cut.cut").isNull(), 0).otherwise(F.col("_cut.cut.round") + (place <= F.col("_cut.cut.place")).cast("int"))
     cuts = cuts.select(F.col("_source"), F.struct("source_size", "target", "cut").alias("_cut"))
-    mixed = docs.join(cuts, docs[source_col].eqNullSafe(cuts["_source"]), "left")
+    mixed = docs.join(spread(cuts), docs[source_col].eqNullSafe(cuts["_source"]), "left")
     new = {"size": size, "source_size": F.col("_cut.source_size"), "target": F.col("_cut.target"), "copies": n.cast("int")}
     return mixed.select(*[docs[c] for c in docs.columns if c not in new], *[c.alias(k) for k, c in new.items()])
 

@@ -214,7 +214,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     found = docs.select(key.alias("key"), F.col(text_col)).mapInArrow(_anchor_rows(length), "key long, anchor long, start int, n int, offset int")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
     found = found.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", "offset")).alias("_found"))
-    around = dealt.join(found, F.col("_key") == F.col("key")).drop("key")
+    around = dealt.join(found.withColumnRenamed("key", "_of"), F.col("_key") == F.col("_of")).drop("_of")
     at = (len(columns), columns.index(text_col))
     distinct = around.mapInArrow(_distinct_pieces(length, *at), "anchor long, piece_hash long, n int, offset int, piece binary, copies long").repartition("anchor")
     distinct = distinct.groupBy("anchor", "piece_hash").agg(*[F.first(c).alias(c) for c in ("n", "offset", "piece")], F.sum("copies").alias("copies"))
@@ -223,7 +223,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length - 1).alias("last"))
     spans = spans.groupBy("key").agg(F.collect_list(span).alias("_spans"))
     cut = F.arrow_udf(_cut, "kept binary, n_removed long, n_spans long")
-    return dealt.join(spans, F.col("_key") == F.col("key"), "left").select(*columns, cut(F.col(text_col), F.col("_spans")).alias("repeats"))
+    return dealt.join(spans.withColumnRenamed("key", "_of"), F.col("_key") == F.col("_of"), "left").select(*columns, cut(F.col(text_col), F.col("_spans")).alias("repeats"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

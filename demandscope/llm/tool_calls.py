@@ -105,6 +105,7 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     calls = plain.select("conv_id", "turn", F.explode(_ordered(schemas)("calls")).alias("call")).select("conv_id", "turn", "call.*")
     results = given.where(F.col("call_id").isNotNull() | (F.col("role") == "tool")).select("conv_id", F.col("turn").alias("own_turn"), "text", "call_id")
     owners = calls.where("id is not null").groupBy("conv_id", "id").agg(F.min(F.struct("turn", "step", "name")).alias("owner"))
+    owners = owners.select(F.col("conv_id").alias("_conv"), F.col("id").alias("_id"), "owner")
     answered = results.where("call_id is not null").select("conv_id", F.col("call_id").alias("id")).distinct().withColumn("linked", F.lit(True))
 
     json_text = lambda **fields: F.to_json(F.struct(*[fields[k].alias(k) for k in sorted(fields)]), {"ignoreNullFields": "false"})
@@ -113,7 +114,7 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     said = plain.select("conv_id", "turn", F.lit(-1).alias("step"), F.lit(0).alias("part"), F.lit("message").alias("kind"), none.alias("call_id"), none.alias("name"), F.lit(None).cast("boolean").alias("linked"), none.alias("problem"), json_text(role=F.col("role"), content=F.col("text")).alias("json"))
     called = calls.join(answered, ["conv_id", "id"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
     called = called.select("conv_id", "turn", "step", F.lit(0).alias("part"), F.lit("call").alias("kind"), F.col("id").alias("call_id"), "name", "linked", "problem", json_text(id=F.col("id"), name=F.col("name"), arguments=F.col("arguments")).alias("json"))
-    back = results.join(owners, (results["conv_id"] == owners["conv_id"]) & (results["call_id"] == owners["id"]), "left").drop(owners["conv_id"])
+    back = results.join(owners, (F.col("conv_id") == F.col("_conv")) & (F.col("call_id") == F.col("_id")), "left")
     back = back.select(
         "conv_id", F.coalesce("owner.turn", "own_turn").alias("turn"), F.coalesce("owner.step", F.lit(-1)).alias("step"), F.lit(1).alias("part"), F.lit("result").alias("kind"),
         "call_id", F.col("owner.name").alias("name"), F.col("owner").isNotNull().alias("linked"), none.alias("problem"),
