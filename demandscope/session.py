@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from `spark.checkpoint.dir` (what a cluster sets to a shared file
-    system).  Only when the session has none, as in local tests, a fresh
-    temporary folder is created and registered.
+    system).  A local session without one gets a fresh temporary folder; on a
+    cluster that is an error, since each machine would see a folder of its own.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     root = tempfile.mkdtemp(prefix="demandscope-")
     spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from demandscope.operators import actuals as act
 from demandscope.plans import features, ingest
 from demandscope.plans.ingest import clean_forecasts, merge_actuals
