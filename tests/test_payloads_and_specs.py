@@ -33,7 +33,8 @@ def test_spec_lists(spark):
     assert got == {"src/a.py": 1, "configs/x.yaml": 2, "configs/deep/y.yaml": 2, "output": 4}
     assert manifest_filter(df, [], empty_matches_all=True).count() == 4
     assert manifest_filter(df, [], empty_matches_all=False).count() == 0
-    assert glob_to_regex("a[!b]?.csv") == "(?s)^a[^b].\\.csv$"
+    paths = spark.createDataFrame([("axc.csv",), ("abc.csv",), ("ax/.csv",), ("axc.csv2",)], "path string")
+    assert [r.path for r in paths.where(paths.path.rlike(glob_to_regex("a[!b]?.csv"))).collect()] == ["axc.csv", "ax/.csv"]
 
 
 def test_whole_text_and_empty_pairing(spark):
