@@ -178,14 +178,14 @@ def contract_split_metrics(pairs_with_nulls: DataFrame, by: tuple[str, ...] = ("
 
     Error sums use pairs where both values exist, while the denominator keeps
     every non-NULL actual (also beside a NULL prediction) and `rows` counts
-    all pairs.  This differs from `run_metrics` on purpose.
+    all pairs.  Without any such pair the error sums are 0.  This differs from `run_metrics` on purpose.
     """
     a, p = F.col("actual"), F.col("prediction")
     both = a.isNotNull() & p.isNotNull()
     actual_sum = F.sum(a)
     return pairs_with_nulls.groupBy(*by).agg(
-        safe_ratio(F.sum(F.when(both, F.abs(p - a))), actual_sum).alias("wape"),
-        safe_ratio(F.sum(F.when(both, p - a)), actual_sum).alias("bias"),
+        safe_ratio(F.sum(F.when(both, F.abs(p - a)).otherwise(0.0)), actual_sum).alias("wape"),
+        safe_ratio(F.sum(F.when(both, p - a).otherwise(0.0)), actual_sum).alias("bias"),
         actual_sum.alias("actual_sum"),
         F.count(F.lit(1)).alias("rows"),
     )

@@ -26,7 +26,10 @@ def test_split_contract_scores(forecasts: DataFrame, actuals: DataFrame) -> Data
 
 
 def comparisons(forecasts: DataFrame, actuals: DataFrame, runs: DataFrame) -> DataFrame:
-    """One comparison record per candidate run (a run that names a baseline)."""
+    """One comparison record per candidate run (a run that names a baseline).
+
+    A candidate counts only if it finished without error; a baseline's output counts however its run ended.
+    """
     scores = test_split_contract_scores(forecasts, actuals)
     cand = runs.where(F.col("baseline_run_id").isNotNull()).select(
         "run_id", "baseline_run_id", ((F.col("finished_at").isNotNull()) & (F.col("exit_code") == 0)).alias("trained")
@@ -35,7 +38,8 @@ def comparisons(forecasts: DataFrame, actuals: DataFrame, runs: DataFrame) -> Da
     old = scores.select(
         F.col("run_id").alias("baseline_run_id"), F.col("wape").alias("_ow"), F.col("bias").alias("_ob")
     )
-    x = cand.join(new, "run_id", "left").join(old, "baseline_run_id", "left")
+    known = runs.select(F.col("run_id").alias("baseline_run_id"), F.lit(True).alias("_known")).distinct()
+    x = cand.join(new, "run_id", "left").join(old, "baseline_run_id", "left").join(known, "baseline_run_id", "left")
     trained = F.coalesce(F.col("trained"), F.lit(False))
     new_ok = trained & F.col("_nw").isNotNull()
     old_ok = F.col("_ow").isNotNull()
@@ -76,7 +80,7 @@ def comparisons(forecasts: DataFrame, actuals: DataFrame, runs: DataFrame) -> Da
         "wape_delta",
         "bias_delta",
         F.when(keep, "keep").otherwise("rollback").alias("decision"),
-        old_ok.alias("baseline_found"),
+        F.coalesce("_known", F.lit(False)).alias("baseline_found"),
         (F.col("new_wape") == INVALID_WAPE).alias("retry"),
     )
 
@@ -166,8 +170,8 @@ def suggestion_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _TEST = f"""(SELECT run_id,
-  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN abs(prediction - actual) END) / sum(actual) END AS w,
-  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN prediction - actual END) / sum(actual) END AS b,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN abs(prediction - actual) ELSE 0.0 END) / sum(actual) END AS w,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN prediction - actual ELSE 0.0 END) / sum(actual) END AS b,
   count(*) AS n FROM {sqltext.pairs(drop_null=False)} p WHERE split = 'test' GROUP BY run_id)"""
 
 TRIAL_EXECUTE_SQL = f"""
@@ -180,7 +184,7 @@ v AS (SELECT run_id, baseline_run_id, trained,
   CASE WHEN trained AND nw IS NOT NULL THEN nw ELSE 999.0 END AS new_wape,
   CASE WHEN ow IS NOT NULL THEN coalesce(ob, 0.0) ELSE 0.0 END AS old_bias,
   CASE WHEN trained AND nw IS NOT NULL THEN coalesce(nb, 0.0) ELSE 0.0 END AS new_bias,
-  coalesce(nn, 0) AS new_rows, ow IS NOT NULL AS baseline_found FROM c)
+  coalesce(nn, 0) AS new_rows, baseline_run_id IN (SELECT run_id FROM runs WHERE run_id IS NOT NULL) AS baseline_found FROM c)
 SELECT run_id, baseline_run_id, old_wape, new_wape, old_bias, new_bias, new_rows,
   round(old_wape - new_wape, 6) AS wape_delta, round(abs(new_bias) - abs(old_bias), 6) AS bias_delta,
   CASE WHEN trained AND new_wape < 999 AND round(old_wape - new_wape, 6) > 0.005 AND round(abs(new_bias) - abs(old_bias), 6) < 0.02

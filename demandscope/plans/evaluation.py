@@ -334,8 +334,8 @@ SELECT run_id, 'store_day', CASE WHEN sum(actual) <> 0 THEN sum(abs({_E})) / sum
 
 SPLIT_METRICS_SQL = f"""
 SELECT run_id, split,
-  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN abs({_E}) END) / sum(actual) END AS wape,
-  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN {_E} END) / sum(actual) END AS bias,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN abs({_E}) ELSE 0.0 END) / sum(actual) END AS wape,
+  CASE WHEN sum(actual) <> 0 THEN sum(CASE WHEN prediction IS NOT NULL AND actual IS NOT NULL THEN {_E} ELSE 0.0 END) / sum(actual) END AS bias,
   sum(actual) AS actual_sum, count(*) AS rows
 FROM {sqltext.pairs(drop_null=False)} p WHERE split IS NOT NULL GROUP BY run_id, split
 """
