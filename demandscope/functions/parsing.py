@@ -66,14 +66,14 @@ def strict_number(c: str | Column, *, allow_infinity: bool = True) -> Column:
     return out
 
 
+def number_or_nan(c: str | Column) -> Column:
+    """Number where text parses, NaN for `nan`, and NULL for anything else."""
+    return F.coalesce(strict_number(c), F.when(strip_ws(c).rlike(NAN_RE), F.lit(float("nan"))))
+
+
 def lenient_number(c: str | Column) -> Column:
     """Number where text parses, NaN for `nan`, and 0.0 for anything else (NULL included)."""
-    t = strip_ws(c)
-    return F.coalesce(
-        strict_number(c),
-        F.when(t.rlike(NAN_RE), F.lit(float("nan"))),
-        F.lit(0.0),
-    )
+    return F.coalesce(number_or_nan(c), F.lit(0.0))
 
 
 def integer_text(c: str | Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from demandscope.functions.parsing import is_nan_safe, lenient_number, parse_day, safe_ratio, truthy
 from demandscope.operators.quantiles import nearest_rank_quantiles
 from demandscope.operators.scoring import lenient_pairs
+from demandscope.session import computed_once
 
 HISTORY_SHORT_DAYS = 30
 
@@ -29,67 +30,66 @@ def _flag(col: str, yes: str) -> F.Column:
     return F.when(truthy(col), F.lit(yes)).otherwise(F.lit(f"not_{yes}"))
 
 
-def scene_label(actual, prediction, ds, q25, q75, is_holiday, is_peak_day, is_long_tail, history_days) -> F.Column:
-    """The scene label of one pair (see module doc)."""
-    a, p = F.col(actual), F.col(prediction)
-    day = parse_day(ds)
-    weekend = F.when(F.dayofweek(day).isin(1, 7), "weekend").otherwise("weekday")
+def _day_kind() -> F.Column:
+    return F.when(F.dayofweek(parse_day("ds")).isin(1, 7), "weekend").otherwise("weekday")
+
+
+def _target_tier() -> F.Column:
     # NaN never compares true, as in plain float arithmetic (Spark would order NaN highest).
+    a, q25, q75 = F.col("actual"), F.col("_q25"), F.col("_q75")
     a_ok = ~is_nan_safe(a)
-    tier = (
-        F.when(a_ok & ~is_nan_safe(F.col(q75)) & (a >= F.col(q75)), "high_target")
-        .when(a_ok & ~is_nan_safe(F.col(q25)) & (a <= F.col(q25)), "low_target")
+    return (
+        F.when(a_ok & ~is_nan_safe(q75) & (a >= q75), "high_target")
+        .when(a_ok & ~is_nan_safe(q25) & (a <= q25), "low_target")
         .otherwise("normal_target")
     )
-    e = p - a
+
+
+def _circumstances() -> F.Column:
+    """The five parts of a label after the target tier."""
+    e = F.col("prediction") - F.col("actual")
     direction = (
         F.when(is_nan_safe(e), "exact").when(e > 0, "overestimate").when(e < 0, "underestimate").otherwise("exact")
     )
-    h = lenient_number(history_days)
+    h = lenient_number("history_days")
     history = F.when(~is_nan_safe(h) & (h < HISTORY_SHORT_DAYS), "short_history").otherwise("enough_history")
-    return F.concat_ws(
-        ";",
-        weekend,
-        tier,
-        direction,
-        _flag(is_holiday, "holiday"),
-        _flag(is_peak_day, "peak_day"),
-        _flag(is_long_tail, "long_tail"),
-        history,
-    )
+    flags = [_flag("is_holiday", "holiday"), _flag("is_peak_day", "peak_day"), _flag("is_long_tail", "long_tail")]
+    return F.concat_ws(";", direction, *flags, history)
+
+
+def _quartiles(pairs: DataFrame, rows: str | None = None) -> DataFrame:
+    return nearest_rank_quantiles(pairs, ["run_id"], "actual", {"_q25": 0.25, "_q75": 0.75}, count_name="_n", rows=rows)
 
 
-def scene_rows(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Every pair (all matches, lenient numbers) with its scene label."""
-    pairs = lenient_pairs(forecasts, actuals, actual_cols=("is_holiday", "is_peak_day", "is_long_tail", "history_days"))
-    q = nearest_rank_quantiles(pairs, ["run_id"], "actual", {"_q25": 0.25, "_q75": 0.75}, count_name="_n")
-    # One row per run: broadcast, so the pairs are never shuffled by run id (a
-    # single run may hold a large share of all pairs).
-    tagged = pairs.join(F.broadcast(q), "run_id", "inner")
-    return tagged.select(
-        "run_id",
-        "split",
-        "sku",
-        "store",
-        "ds",
-        "actual",
-        "prediction",
-        scene_label(
-            "actual", "prediction", "ds", "_q25", "_q75", "is_holiday", "is_peak_day", "is_long_tail", "history_days"
-        ).alias("scene"),
+def scene_rows(pairs: DataFrame) -> DataFrame:
+    """Every one of the `run_pairs` with its scene label; they are used twice, so compute them once before."""
+    pairs = lenient_pairs(pairs)
+    label = F.concat_ws(";", _day_kind(), _target_tier(), _circumstances())
+    return pairs.join(_quartiles(pairs), "run_id").select(
+        "run_id", "split", "sku", "store", "ds", "actual", "prediction", label.alias("scene")
     )
 
 
-def scene_totals(tagged: DataFrame) -> DataFrame:
-    """Per run and scene: rows, actual_sum, abs_error_sum, bias_sum, wape, bias."""
+def scene_totals(pairs: DataFrame) -> DataFrame:
+    """Per run and scene of `run_pairs`: rows, actual_sum, abs_error_sum, bias_sum, wape, bias.
+
+    The target tier needs the run's quartiles, which need all its pairs.  Pairs are therefore summed
+    once per actual value and rest of the label; quartiles and tiers come from those sums.
+    """
     e = F.col("prediction") - F.col("actual")
-    agg = tagged.groupBy("run_id", "scene").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("actual").alias("actual_sum"),
-        F.sum(F.abs(e)).alias("abs_error_sum"),
-        F.sum(e).alias("bias_sum"),
+    sums = computed_once(
+        lenient_pairs(pairs)
+        .groupBy("run_id", "actual", _day_kind().alias("_day"), _circumstances().alias("_rest"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.abs(e)).alias("abs_error_sum"), F.sum(e).alias("bias_sum"))
+    )
+    label = F.concat_ws(";", "_day", _target_tier(), "_rest")
+    totals = sums.join(_quartiles(sums, "rows"), "run_id").groupBy("run_id", label.alias("scene")).agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("actual") * F.col("rows")).alias("actual_sum"),
+        F.sum("abs_error_sum").alias("abs_error_sum"),
+        F.sum("bias_sum").alias("bias_sum"),
     )
-    return agg.withColumns(
+    return totals.withColumns(
         {
             "wape": safe_ratio(F.col("abs_error_sum"), F.col("actual_sum")),
             "bias": safe_ratio(F.col("bias_sum"), F.col("actual_sum")),
@@ -106,7 +106,7 @@ def ranked_scenes(totals: DataFrame) -> DataFrame:
 def with_share(totals: DataFrame) -> DataFrame:
     """Share of the run's total absolute error carried by each scene."""
     run_total = totals.groupBy("run_id").agg(F.sum("abs_error_sum").alias("_total"))
-    return totals.join(F.broadcast(run_total), "run_id").withColumn("share", safe_ratio(F.col("abs_error_sum"), F.col("_total"))).drop(
+    return totals.join(run_total, "run_id").withColumn("share", safe_ratio(F.col("abs_error_sum"), F.col("_total"))).drop(
         "_total"
     )
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandscope.functions.parsing import lenient_number, safe_ratio, strict_number, with_fenced_columns
+from demandscope.functions.parsing import number_or_nan, safe_ratio, strict_number, with_fenced_columns
 
 JOIN_KEYS = ["sku", "store", "ds"]
 ACTUAL_CARRIED = ["is_holiday", "is_peak_day", "is_long_tail", "history_days", "loaded_at"]
@@ -212,8 +212,31 @@ def metrics_from_error_columns(detail: DataFrame, by=("run_id", "split")) -> Dat
     )
 
 
-def lenient_pairs(forecasts: DataFrame, actuals: DataFrame, actual_cols=()) -> DataFrame:
-    """All matches kept; unparseable numbers count 0 and `nan` stays NaN (scene tagging rule)."""
+def run_pairs(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """All matches with the actual's flags, for jobs that score runs in more than one way.
+
+    Text without a number is NULL and `nan` is NaN, so that each of the views below can be taken from one join.
+    """
     return forecast_pairs(
-        forecasts, actuals, number=lenient_number, drop_null=False, forecast_cols=("run_id", "split"), actual_cols=actual_cols
+        forecasts,
+        actuals,
+        number=number_or_nan,
+        drop_null=False,
+        forecast_cols=("run_id", "split"),
+        actual_cols=("is_holiday", "is_peak_day", "is_long_tail", "history_days"),
     )
+
+
+def numeric_or_null(pairs: DataFrame) -> DataFrame:
+    """`run_pairs` with NULL for NaN: what the run-output contract scores."""
+    return pairs.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("actual", "prediction")})
+
+
+def numeric_pairs(pairs: DataFrame) -> DataFrame:
+    """The rows of `run_pairs` with two numbers."""
+    return numeric_or_null(pairs).where(F.col("actual").isNotNull() & F.col("prediction").isNotNull())
+
+
+def lenient_pairs(pairs: DataFrame) -> DataFrame:
+    """`run_pairs` with 0 for NULL; `nan` stays NaN (scene tagging rule)."""
+    return pairs.withColumns({c: F.coalesce(c, F.lit(0.0)) for c in ("actual", "prediction")})

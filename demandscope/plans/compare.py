@@ -15,22 +15,27 @@ from demandscope.operators import snapshots as sn
 from demandscope.operators.anomalies import anomaly_rows
 from demandscope.operators.attempts import KEEP_MAX_BIAS_GROWTH, KEEP_MIN_WAPE_GAIN
 from demandscope.operators.lineage import INVALID_WAPE
-from demandscope.session import job_output
+from demandscope.session import computed_once, job_output
 from demandscope.sources.tables import Tables
 
 
-def test_split_contract_scores(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+def test_split_contract_scores(pairs: DataFrame) -> DataFrame:
     """Per run over split exactly 'test': contract WAPE / bias (NULL values kept in the denominator) and pair count."""
-    pairs = sco.forecast_pairs(forecasts.where(F.col("split") == "test"), actuals, drop_null=False, forecast_cols=("run_id", "split"))
+    pairs = pairs.where(F.col("split") == "test")
     return sco.contract_split_metrics(pairs, by=("run_id",)).select("run_id", "wape", "bias", "rows")
 
 
 def comparisons(forecasts: DataFrame, actuals: DataFrame, runs: DataFrame) -> DataFrame:
-    """One comparison record per candidate run (a run that names a baseline).
+    """One comparison record per candidate run (a run that names a baseline)."""
+    return compared_pairs(sco.forecast_pairs(forecasts, actuals, drop_null=False, forecast_cols=("run_id", "split")), runs)
+
+
+def compared_pairs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+    """`comparisons` from pairs with NULL for values that are no numbers.
 
     A candidate counts only if it finished without error; a baseline's output counts however its run ended.
     """
-    scores = test_split_contract_scores(forecasts, actuals)
+    scores = computed_once(test_split_contract_scores(pairs))
     cand = runs.where(F.col("baseline_run_id").isNotNull()).select(
         "run_id", "baseline_run_id", ((F.col("finished_at").isNotNull()) & (F.col("exit_code") == 0)).alias("trained")
     )
@@ -96,7 +101,7 @@ def trial_execute(spark: SparkSession, tables_dir: str, output_path: str | None
 def metric_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each candidate's full metric set against its baseline's, metric by metric, with a population check."""
     t = Tables(spark, tables_dir)
-    m = sco.metrics_long(sco.run_metrics(sco.forecast_pairs(t.forecasts, t.actuals, forecast_cols=("run_id",))))
+    m = sco.metrics_long(computed_once(sco.run_metrics(sco.forecast_pairs(t.forecasts, t.actuals, forecast_cols=("run_id",)))))
     cand = t.runs.where(F.col("baseline_run_id").isNotNull()).select("run_id", "baseline_run_id")
     names = F.explode(F.array(*[F.lit(n) for n in sco.METRIC_NAMES])).alias("metric")
     grid = cand.select("run_id", "baseline_run_id", names)
@@ -121,13 +126,14 @@ def metric_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_context(spark: SparkSession, tables_dir: str, top_scenes: int = 3) -> DataFrame:
     """One record per run gathering metrics, leading scenes, bad cases, anomalies, log summary and comparison."""
     t = Tables(spark, tables_dir)
-    pairs = sco.forecast_pairs(t.forecasts, t.actuals, forecast_cols=("run_id", "split"))
-    metrics = sco.run_metrics(pairs)
-    totals = sc.scene_totals(sc.scene_rows(t.forecasts, t.actuals))
+    pairs = computed_once(sco.run_pairs(t.forecasts, t.actuals))
+    numeric = sco.numeric_pairs(pairs)
+    metrics = computed_once(sco.run_metrics(numeric))
+    totals = computed_once(sc.scene_totals(pairs))
     scenes = sc.top_contributors(totals, top_scenes).groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "scene", "abs_error_sum", "wape", "share"))).alias("top_scenes")
     )
-    cases = bc.all_badcases(sco.with_errors(pairs)).groupBy("run_id").agg(
+    cases = bc.all_badcases(sco.with_errors(numeric)).groupBy("run_id").agg(
         F.collect_list(F.struct("badcase_type", "rank", "sku", "store", "ds", "actual", "prediction")).alias("badcases")
     )
     anomalies = anomaly_rows(metrics, totals, lg.log_rule_counts(t.run_logs)).groupBy("run_id").agg(
@@ -136,7 +142,7 @@ def report_context(spark: SparkSession, tables_dir: str, top_scenes: int = 3) ->
     logs = lg.log_summary(t.run_logs).select(
         "run_id", F.struct("error_count", "warning_count", "status", "metric_values").alias("log_summary")
     )
-    comp = comparisons(t.forecasts, t.actuals, t.runs).select(
+    comp = compared_pairs(sco.numeric_or_null(pairs), t.runs).select(
         "run_id", F.struct("baseline_run_id", "old_wape", "new_wape", "wape_delta", "bias_delta", "decision").alias("comparison")
     )
     runs = t.runs.select("run_id", "loop_id", "model_name")
@@ -155,15 +161,16 @@ def suggestion_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     from demandscope.operators.suggestions import fire_rules
 
     t = Tables(spark, tables_dir)
-    pairs = sco.forecast_pairs(t.forecasts, t.actuals, forecast_cols=("run_id", "split"))
-    metrics = sco.run_metrics(pairs)
-    totals = sc.scene_totals(sc.scene_rows(t.forecasts, t.actuals))
+    pairs = computed_once(sco.run_pairs(t.forecasts, t.actuals))
+    numeric = sco.numeric_pairs(pairs)
+    metrics = sco.run_metrics(numeric)
+    totals = computed_once(sc.scene_totals(pairs))
     top = sc.top_contributors(totals, 3)
     files = sn.normalized_files(t.repo_files)
     status = sn.artifact_status(files, sn.file_classes(files))
     caps = sn.source_capabilities(files)
     logs = lg.log_rule_counts(t.run_logs)
-    badcase_counts = bc.top_lists(sco.with_errors(pairs)).groupBy("run_id").agg(F.count(F.lit(1)).alias("badcases"))
+    badcase_counts = bc.top_lists(sco.with_errors(numeric)).groupBy("run_id").agg(F.count(F.lit(1)).alias("badcases"))
     return fire_rules(t.runs.select("run_id"), metrics, top, status, caps, logs, badcase_counts)
 
 

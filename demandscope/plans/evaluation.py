@@ -16,7 +16,8 @@ from demandscope.operators import badcases as bc
 from demandscope.operators import scenes as sc
 from demandscope.operators import scoring as sco
 from demandscope.operators.quantiles import approx_quantiles, nearest_rank_quantiles
-from demandscope.session import job_output
+from demandscope.session import computed_once, job_output
+from demandscope.sources.sinks import write_partitioned
 from demandscope.sources.tables import Tables
 
 
@@ -55,7 +56,8 @@ def evaluate_runs(spark: SparkSession, tables_dir: str, output_path: str | None
     long = sco.metrics_long(wide)
     out = output_path or job_output(spark, "evaluate_runs", tables_dir)
     long.write.mode("overwrite").parquet(f"{out}/metrics")
-    failed = t.forecasts.select("run_id").distinct().join(wide.select("run_id"), "run_id", "left_anti")
+    scored = spark.read.parquet(f"{out}/metrics").select("run_id").distinct()
+    failed = t.forecasts.select("run_id").distinct().join(scored, "run_id", "left_anti")
     failed.withColumn("reason", F.lit("no valid prediction-actual pair")).write.mode("overwrite").parquet(f"{out}/failed")
     return spark.read.parquet(f"{out}/metrics")
 
@@ -104,18 +106,18 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[str
     Instead of one window per group (a single task for a hot group), rows are
     range-partitioned and sorted on `(group, order)`; each partition numbers
     its rows with `monotonically_increasing_id`, and a small table of
-    per-partition group sizes gives the offsets.  That table has at most
-    `partitions + groups` rows, which bounds what is broadcast.
+    per-partition group sizes gives the offsets.
     """
     keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    # Numbers hold only for the partitions they were given in, so the numbered rows are kept.
+    ranged = computed_once(ranged.withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
     sizes = ranged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first")
     )
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(w), F.lit(0))).drop("_size")
-    joined = ranged.join(F.broadcast(offsets), ["_part", *group_cols], "inner")
+    joined = ranged.join(offsets, ["_part", *group_cols], "inner")
     return joined.withColumn("pos", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
         "_part", "_mid", "_first", "_offset"
     )
@@ -140,11 +142,13 @@ def store_contribution(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
     """The `n` stores per run with the largest absolute error, with WAPE and share of the run's error."""
     pairs = _pairs(spark, tables_dir, forecast_cols=("run_id",))
     e = F.abs(F.col("prediction") - F.col("actual"))
-    per_store = pairs.groupBy("run_id", "store").agg(F.sum(e).alias("abs_error_sum"), F.sum("actual").alias("actual_sum"))
+    per_store = computed_once(
+        pairs.groupBy("run_id", "store").agg(F.sum(e).alias("abs_error_sum"), F.sum("actual").alias("actual_sum"))
+    )
     run_total = per_store.groupBy("run_id").agg(F.sum("abs_error_sum").alias("_total"))
     w = Window.partitionBy("run_id").orderBy(F.col("abs_error_sum").desc(), F.col("store").asc())
     top = per_store.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return top.join(F.broadcast(run_total), "run_id").select(
+    return top.join(run_total, "run_id").select(
         "run_id",
         "rank",
         "store",
@@ -185,14 +189,14 @@ def run_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scene_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair with its scene label."""
     t = Tables(spark, tables_dir)
-    return sc.scene_rows(t.forecasts, t.actuals).select(
+    return sc.scene_rows(computed_once(sco.run_pairs(t.forecasts, t.actuals))).select(
         "run_id", "sku", "store", "ds", "actual", "prediction", "scene"
     )
 
 
 def _scene_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return sc.scene_totals(sc.scene_rows(t.forecasts, t.actuals))
+    return computed_once(sc.scene_totals(sco.run_pairs(t.forecasts, t.actuals)))
 
 
 def scene_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,8 +219,8 @@ def scene_report(spark: SparkSession, tables_dir: str, output_path: str | None =
         "run_id", "scene", "rows", "actual_sum", "abs_error_sum", "bias_sum", "wape", "bias", "share"
     )
     path = output_path or job_output(spark, "scene_report", tables_dir)
-    out.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select(
+    write_partitioned(out, path, ["run_id"])
+    return spark.read.schema(out.schema).parquet(path).select(
         "run_id", "scene", "rows", "actual_sum", "abs_error_sum", "bias_sum", "wape", "bias", "share"
     )
 
@@ -273,10 +277,10 @@ def badcases_streak(spark: SparkSession, tables_dir: str, n: int = bc.TOP_N) ->
 
 def badcase_report(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The union of each run's eight bad-case lists, written partitioned by run."""
-    out = bc.all_badcases(_errors(spark, tables_dir))
+    out = bc.all_badcases(computed_once(_errors(spark, tables_dir)))
     path = output_path or job_output(spark, "badcase_report", tables_dir)
-    out.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path)
+    write_partitioned(out, path, ["run_id"])
+    return spark.read.schema(out.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

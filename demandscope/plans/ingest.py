@@ -9,7 +9,7 @@ from demandscope.functions import sqltext
 from demandscope.functions.parsing import parse_day, strict_number, strip_ws
 from demandscope.operators import actuals as act
 from demandscope.session import job_output
-from demandscope.sources.sinks import merge_by_key, replace_partitions
+from demandscope.sources.sinks import merge_by_key, write_partitioned
 from demandscope.sources.tables import Tables
 
 CLEAN_FORECAST_COLUMNS = ["run_id", "split", "sku", "store", "day", "prediction", "written_at"]
@@ -43,13 +43,13 @@ def clean_forecasts(forecasts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_forecasts(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the clean forecast table partitioned by run and split, and a quarantine of rejected rows.
 
-    Partitions are replaced, not appended, so rerunning after a stop gives
-    the same table.
+    Both tables are replaced as a whole, so rerunning after a stop gives
+    the same tables.
     """
     clean, quarantine = clean_forecasts(Tables(spark, tables_dir).forecasts)
     out = output_path or job_output(spark, "ingest_forecasts", tables_dir)
-    replace_partitions(clean, f"{out}/clean", ["run_id", "split"])
-    replace_partitions(quarantine, f"{out}/quarantine", ["run_id"])
+    write_partitioned(clean, f"{out}/clean", ["run_id", "split"])
+    write_partitioned(quarantine, f"{out}/quarantine", ["run_id"])
     return spark.read.schema(clean.schema).parquet(f"{out}/clean").select(*CLEAN_FORECAST_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import os
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library relies on: UTC wall-clock timestamps, adaptive query
 # execution (coalesces small shuffles, splits skewed join partitions at run
@@ -51,6 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """`df` as a checkpoint in the shared folder, so that several results built on it do not compute it again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, e.g. `work_path(spark, "tables", "actuals_current")`."""
     return os.path.join(checkpoint_root(spark), "demandscope", *parts)
