@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from demandscope.llm import decontamination, mixing, repeats, simhash, toxicity
 from demandscope.llm.texts import WORD, read
-from demandscope.session import build_session, work_path
+from demandscope.session import build_session, computed_once, work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,10 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the lowest id of each near-duplicate group; rows with one id stay or go together."""
-    groups = simhash.near_groups(docs)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti")
+    """One row of each near-duplicate group: the one with the lowest id, null ids last.
+
+    Rows are told apart by id and text together, so a repeated row stays once and a reused id takes no other text along.
+    """
+    key = F.xxhash64("doc_id", "text")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key"))
+    groups = simhash.near_groups(docs.select(row.alias("row"), "text"), id_col="row")
+    first = F.min(F.col("row.key") == F.col("component_id.key")).alias("first")
+    # Most rows are the only one with their key and the first of their group; the others are listed.
+    listed = computed_once(groups.groupBy(F.col("row.key").alias("_key")).agg(first, F.count("*").alias("times")).where("times > 1 or not first"))
+    keyed = docs.withColumn("_key", key)
+    once = keyed.join(listed.where("first"), "_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return keyed.join(listed, "_key", "left_anti").unionByName(once).drop("_key")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
