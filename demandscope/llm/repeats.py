@@ -7,6 +7,9 @@ equal pieces are counted, not kept.  The pieces of an anchor stand aligned in a
 order, which is extended backward by one byte at a time for all of them at once.
 Each extension lengthens the prefixes that neighbours have in common by one byte at most;
 they are followed up to the minimum length and no further, and a start is a repeat where that is reached.
+
+An anchor inside a common short line has as many different pieces as texts, too many for one task.  The
+pieces of such crowded anchors are parted into their single strings, which need only be counted, in any number of tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from demandscope.llm.texts import read
 ANCHOR = 32
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i, 1])) for i in range(256)], np.uint32)
 ROWS_AT_ONCE = 20_000
+CROWD = 5_000  # different pieces from which on an anchor is likely taken as crowded; at 20 times as many it surely is
 PIECES_HELD = 100_000  # distinct pieces that a task counts before it passes them on
 
 
@@ -56,7 +61,7 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _anchor_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, hashes, starts, counts, offsets = [], [], [], [], []
+            keys, hashes, starts, counts, offsets, pieces = [], [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = (text.as_py() or "").encode()
                 at, first = anchors(np.frombuffer(data, np.uint8), length)
@@ -65,22 +70,31 @@ def _anchor_rows(length: int):
                     hashes += [xxhash.xxh64_intdigest(data[a : a + ANCHOR]) for a in at.tolist()]
                     starts.append(first)
                     counts.append(np.diff(np.append(first, len(data) - length + 1)))
+                    pieces += [xxhash.xxh64_intdigest(data[a : a + n + length - 1]) for a, n in zip(first.tolist(), counts[-1].tolist(), strict=True)]
                     offsets.append(at - first)
             if keys:
                 columns = [np.concatenate(keys), np.array(hashes, np.uint64).view(np.int64), *(np.concatenate(c).astype(np.int32) for c in (starts, counts, offsets))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "anchor", "start", "n", "offset"])
+                columns.append(np.array(pieces, np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "anchor", "start", "n", "offset", "piece_hash"])
 
     return rows
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int, key_at: int, text_at: int) -> Iterator[tuple[int, dict, int, bytes]]:
-    """Key, anchor, hash and text of the piece around each repeated anchor; the last column lists the anchors."""
+    """Key, anchor, hash and text of the piece around each repeated anchor; the last column lists the anchors.
+
+    A crowded anchor gives each of its strings as a piece, without the text.
+    """
     for batch in batches:
         for i in range(0, len(batch), 256):
             part = batch.slice(i, 256)
             for key, text, found in zip(*(part.column(c).to_pylist() for c in (key_at, text_at, part.num_columns - 1)), strict=True):
                 data = text.encode()
                 for anchor in found:
+                    if anchor["crowded"]:
+                        for start in range(anchor["start"], anchor["start"] + anchor["n"]):
+                            yield key, {"anchor": anchor["anchor"], "start": start, "n": 1, "offset": 0}, xxhash.xxh64_intdigest(data[start : start + length]) - (1 << 63), b""
+                        continue
                     piece = data[anchor["start"] : anchor["start"] + anchor["n"] + length - 1]
                     yield key, anchor, xxhash.xxh64_intdigest(piece) - (1 << 63), piece
 
@@ -167,7 +181,11 @@ def _repeat_rows(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
-            held += batch.to_pylist()
+            counted = pc.equal(pc.binary_length(batch["piece"]), 0)  # strings of crowded anchors, all found more than once
+            if strings := batch.filter(counted):
+                ends = [pa.array(np.full(len(strings), i, np.int32)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([strings["anchor"], strings["piece_hash"], *ends], ["anchor", "piece_hash", "first", "last"])
+            held += batch.filter(pc.invert(counted)).to_pylist()
             if len(held) >= ROWS_AT_ONCE:
                 ready = len(held)
                 while ready and held[ready - 1]["anchor"] == held[-1]["anchor"]:  # its group may go on
@@ -211,13 +229,18 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     # The one shuffle of the texts; both joins below use it.
     dealt = docs.select(*columns, key.alias("_key")).repartition("_key")
-    found = docs.select(key.alias("key"), F.col(text_col)).mapInArrow(_anchor_rows(length), "key long, anchor long, start int, n int, offset int")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    found = found.join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", "offset")).alias("_found"))
+    found = docs.select(key.alias("key"), F.col(text_col)).mapInArrow(_anchor_rows(length), "key long, anchor long, start int, n int, offset int, piece_hash long")
+    # Among many different hashes the lowest is low, however often each occurs.
+    crowded = (F.col("times") > CROWD) & (F.col("lowest") < (1 << 64) // CROWD - (1 << 63))
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("piece_hash").alias("lowest")).where("times > 1").select("anchor", crowded.alias("crowded"))
+    found = found.drop("piece_hash").join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", "offset", "crowded")).alias("_found"))
     around = dealt.join(found.withColumnRenamed("key", "_of"), F.col("_key") == F.col("_of")).drop("_of")
     at = (len(columns), columns.index(text_col))
-    distinct = around.mapInArrow(_distinct_pieces(length, *at), "anchor long, piece_hash long, n int, offset int, piece binary, copies long").repartition("anchor")
-    distinct = distinct.groupBy("anchor", "piece_hash").agg(*[F.first(c).alias(c) for c in ("n", "offset", "piece")], F.sum("copies").alias("copies"))
+    distinct = around.mapInArrow(_distinct_pieces(length, *at), "anchor long, piece_hash long, n int, offset int, piece binary, copies long")
+    # All pieces of an anchor meet in one task, but strings of crowded anchors are dealt one by one.
+    distinct = distinct.withColumn("string", F.when(F.octet_length("piece") == 0, F.col("piece_hash"))).repartition("anchor", "string")
+    distinct = distinct.groupBy("anchor", "string", "piece_hash").agg(*[F.first(c).alias(c) for c in ("n", "offset", "piece")], F.sum("copies").alias("copies"))
+    distinct = distinct.where("string is null or copies > 1").drop("string")
     runs = distinct.sortWithinPartitions("anchor").mapInArrow(_repeat_rows(length), "anchor long, piece_hash long, first int, last int")
     spans = around.mapInArrow(_places(length, *at), "key long, anchor long, piece_hash long, start int").join(runs, ["anchor", "piece_hash"])
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length - 1).alias("last"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark import cloudpickle
 
 from demandscope.llm import chunk_prints, components, language_id, mixing, perplexity, repeats, simhash, token_counts, toxicity
 
@@ -161,6 +162,36 @@ def test_repeats_equal_brute_force(spark, odd, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def without_repeats(texts, length):
+    """What is left of each text without any string of `length` bytes that occurs twice."""
+    data = [t.encode() for t in texts]
+    seen, kept = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1)), []
+    for d in data:
+        gone = {i + j for i in range(len(d) - length + 1) if seen[d[i : i + length]] > 1 for j in range(length)}
+        kept.append(bytes(b for i, b in enumerate(d) if i not in gone))
+    return kept
+
+
+def test_no_task_compares_all_pieces_of_a_common_line(spark, monkeypatch):
+    rnd, compare = random.Random(9), repeats.repeated_starts
+    word = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    short, long = word(60), word(90)
+    texts = [word(80) + (short if i % 2 else long) + word(80) for i in range(400)] + [word(300)] * 3
+
+    def compare_few(groups, *rest):
+        assert np.bincount(groups).max() < 150
+        return compare(groups, *rest)
+
+    monkeypatch.setattr(repeats, "repeated_starts", compare_few)
+    monkeypatch.setattr(repeats, "CROWD", 10, raising=False)
+    cloudpickle.register_pickle_by_value(repeats)  # so that tasks use the function above
+    try:
+        rows = repeats.remove_repeats(frame(spark, list(enumerate(texts))), length=70).orderBy("doc_id").collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeats)
+    assert [r.repeats.kept for r in rows] == without_repeats(texts, 70)
+
+
 def test_model_probabilities_add_up():
     counts = np.random.default_rng(7).poisson(0.5, [perplexity.SYMBOLS] * 3)
     assert np.exp(perplexity.kneser_ney(counts)).sum(axis=-1) == pytest.approx(1)
