@@ -233,7 +233,8 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     # Among many different hashes the lowest is low, however often each occurs.
     crowded = (F.col("times") > CROWD) & (F.col("lowest") < (1 << 64) // CROWD - (1 << 63))
     repeated = found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("piece_hash").alias("lowest")).where("times > 1").select("anchor", crowded.alias("crowded"))
-    found = found.drop("piece_hash").join(repeated, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", "offset", "crowded")).alias("_found"))
+    # Repeated rows share a key and find the same anchors and spans, which are kept once.
+    found = found.drop("piece_hash").join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "n", "offset", "crowded")).alias("_found"))
     around = dealt.join(found.withColumnRenamed("key", "_of"), F.col("_key") == F.col("_of")).drop("_of")
     at = (len(columns), columns.index(text_col))
     distinct = around.mapInArrow(_distinct_pieces(length, *at), "anchor long, piece_hash long, n int, offset int, piece binary, copies long")
@@ -244,7 +245,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, id_col: str = "doc_id"
     runs = distinct.sortWithinPartitions("anchor").mapInArrow(_repeat_rows(length), "anchor long, piece_hash long, first int, last int")
     spans = around.mapInArrow(_places(length, *at), "key long, anchor long, piece_hash long, start int").join(runs, ["anchor", "piece_hash"])
     span = F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length - 1).alias("last"))
-    spans = spans.groupBy("key").agg(F.collect_list(span).alias("_spans"))
+    spans = spans.groupBy("key").agg(F.collect_set(span).alias("_spans"))
     cut = F.arrow_udf(_cut, "kept binary, n_removed long, n_spans long")
     return dealt.join(spans.withColumnRenamed("key", "_of"), F.col("_key") == F.col("_of"), "left").select(*columns, cut(F.col(text_col), F.col("_spans")).alias("repeats"))
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -192,6 +193,15 @@ def test_no_task_compares_all_pieces_of_a_common_line(spark, monkeypatch):
     assert [r.repeats.kept for r in rows] == without_repeats(texts, 70)
 
 
+def test_repeated_rows_cost_their_number(spark):
+    rnd = random.Random(10)
+    text = "".join(rnd.choices("abcdefgh ", k=2000))
+    start = time.monotonic()
+    rows = repeats.remove_repeats(frame(spark, [(None, text)] * 3000)).collect()
+    assert len(rows) == 3000 and {(r.repeats.kept, r.repeats.n_spans) for r in rows} == {(b"", 1)}
+    assert time.monotonic() - start < 60
+
+
 def test_model_probabilities_add_up():
     counts = np.random.default_rng(7).poisson(0.5, [perplexity.SYMBOLS] * 3)
     assert np.exp(perplexity.kneser_ney(counts)).sum(axis=-1) == pytest.approx(1)
