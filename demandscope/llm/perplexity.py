@@ -1,19 +1,22 @@
 """Text quality as perplexity under a Kneser-Ney model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model over 64 kinds of characters,
-counted on all trusted text.  Trigram counts of each document are joined with its probabilities
+The model is an interpolated Kneser-Ney model of word pairs, counted on all trusted text; a small model of
+characters spells out unknown words.  Each document's words and pairs are joined with the model's
 and summed to the document's perplexity.  A document passes if that is
 not above a high quantile of the trusted documents in its language.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +24,10 @@ from demandscope.llm.texts import read, slices
 from demandscope.session import checkpoint_root
 
 SYMBOLS = 64
-QUANTILE = 0.998  # of trusted documents, by language
+QUANTILE = 0.99  # of trusted documents, by language
 RUN_BYTES = 1 << 20
+DISCOUNT = 0.75  # taken from each count of a word pair for unseen ones
+WORDS = re.compile(r"\w+|[^\w\s]")
 
 
 @lru_cache(1)
@@ -50,24 +55,87 @@ def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), sizes), (kinds[at - 2] * SYMBOLS + kinds[at - 1]) * SYMBOLS + kinds[at]
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = 0
-        for run in slices(batch.column(1), RUN_BYTES):
-            doc, trigram = trigrams(run.to_pylist())
-            both, n = np.unique(doc * SYMBOLS**3 + trigram, return_counts=True)
-            keys = batch.column(0).slice(done, len(run)).take(pa.array(both // SYMBOLS**3))
-            yield pa.RecordBatch.from_arrays([keys, pa.array((both % SYMBOLS**3).astype(np.int32)), pa.array(n.astype(np.int32))], ["id", "trigram", "n"])
-            done += len(run)
+def spell(words: list[str], logs: np.ndarray) -> np.ndarray:
+    """Log probability of each word by its characters, its end included."""
+    of, trigram = trigrams([w + " " for w in words])
+    return np.bincount(of, logs[trigram], len(words))
+
+
+def _tokens(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of some texts, the words in order as numbers, and each text's count.
+
+    Every text starts with an empty word, which also ends it and has number 0.
+    """
+    found = [["", *WORDS.findall(t)] for t in texts]
+    codes, words = pd.factorize(np.array([w for f in found for w in f], object))
+    return list(words), codes.astype(np.int64), np.array([len(f) for f in found], np.int64)
+
+
+def _pairs(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The word after each word."""
+    after = np.append(codes[1:], 0)
+    after[np.cumsum(sizes) - 1] = 0
+    return after
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+
+
+def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first * np.uint64(0x9E3779B97F4A7C15) + second
+
+
+def _document_grams(logs):
+    """Counts of each document's words and word pairs, and a row with its size and its spelling's log probability."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for run in slices(batch.column(1), RUN_BYTES):
+                texts = run.to_pylist()
+                words, codes, sizes = _tokens(texts)
+                v, doc, hashes = len(words), np.repeat(np.arange(len(texts)), sizes), _hashes(words)
+                one, n_one = np.unique(doc * v + codes, return_counts=True)
+                two, n_two = np.unique((doc * v + codes) * v + _pairs(codes, sizes), return_counts=True)
+                full = np.flatnonzero(sizes > 1)  # texts with a word
+                spelled = np.bincount(doc, spell(words, logs.value)[codes], len(texts))[full]
+                length = np.bincount(doc, np.array([len(w) + 1 for w in words])[codes], len(texts))[full]
+                at = np.concatenate([one // v, two // v // v, full])
+                grams = np.concatenate([hashes[one % v], _pair_hashes(hashes[two // v % v], hashes[two % v]), full.astype(np.uint64)])
+                n = np.concatenate([n_one, n_two, sizes[full]]).astype(np.int32)
+                rest = [pa.concat_arrays([pa.nulls(len(one) + len(two), pa.float64()), pa.array(x, pa.float64())]) for x in (spelled, length)]
+                both = [batch.column(i).slice(done, len(run)).take(pa.array(at)) for i in (0, 2)]
+                yield pa.RecordBatch.from_arrays([*both, pa.array(grams.view(np.int64)), pa.array(n), *rest], ["id", "trusted", "gram", "n", "spelled", "size"]).filter(pa.array(sizes[at] > 1))
+                done += len(run)
+
+    return rows
+
+
+def _trusted_pairs(logs):
+    """Counts of word pairs, summed in the task."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in slices(batch.column(0), 8 * RUN_BYTES):
+                words, codes, sizes = _tokens(run.to_pylist())
+                pairs, n = np.unique(codes * len(words) + _pairs(codes, sizes), return_counts=True)
+                first, second, hashes = pairs // len(words), pairs % len(words), _hashes(words)
+                columns = [_pair_hashes(hashes[first], hashes[second]), hashes[first], hashes[second]]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n), pa.array(spell(words, logs.value)[second])], ["gram", "first", "second", "n", "spelled"])
+
+    return rows
 
 
 def _total_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SYMBOLS**3, np.int64)
+    total = np.zeros(SYMBOLS**3)
     for batch in batches:
         for run in slices(batch.column(0), RUN_BYTES):
-            total += np.bincount(trigrams(run.to_pylist())[1], minlength=len(total))
+            words, codes, _ = _tokens(run.to_pylist())
+            of, trigram = trigrams([w + " " for w in words])
+            total += np.bincount(trigram, np.bincount(codes, minlength=len(words))[of], len(total))
     seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["trigram", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen].astype(np.int64))], ["trigram", "n"])
 
 
 def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -92,34 +160,66 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return np.log(_interpolate(counts, _interpolate(pairs, single)[None]))
 
 
-def train(trusted: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """The model as a table `trigram`, `log_p` with a row for each of the 64**3 possible trigrams."""
+def spelling(trusted: DataFrame, *, text_col: str = "text") -> np.ndarray:
+    """Log probabilities of the 64**3 possible trigrams of characters; they only spell out unknown words."""
     sums = trusted.select(text_col).mapInArrow(_total_counts, "trigram int, n long").groupBy("trigram").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(SYMBOLS**3, np.int64)
     counts[sums["trigram"].to_numpy()] = sums["n"].to_numpy()
-    logs = kneser_ney(counts.reshape([SYMBOLS] * 3)).ravel()
-    return trusted.sparkSession.createDataFrame(pd.DataFrame({"trigram": np.arange(len(logs), dtype=np.int32), "log_p": logs}))
+    alike = np.bincount(_symbols()[:0x250], minlength=SYMBOLS)  # Latin characters of a kind, which share its probability
+    return (kneser_ney(counts.reshape([SYMBOLS] * 3)) - np.log(alike)).ravel()
+
 
+def train(trusted: DataFrame, logs, *, text_col: str = "text") -> tuple[DataFrame, float]:
+    """The model as a table `gram`, `total`, `weight` of all words and word pairs, and an unknown word's log share.
 
-def perplexities(docs: DataFrame, model: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns `id` and `perplexity` for every document with a text; rows that repeat an id are taken together."""
+    A text's log probability is that of its words as unknown ones plus the weights of all words and pairs
+    that the table has: each weight is what knowing the word or the pair changes.
+    """
+    pairs = trusted.select(text_col).mapInArrow(_trusted_pairs(logs), "gram long, first long, second long, n long, spelled double")
+    pairs = pairs.groupBy("gram", "first", "second").agg(F.sum("n").alias("n"), F.first("spelled").alias("spelled")).checkpoint()
+    before = pairs.groupBy("second").agg(F.count("*").alias("before"), F.first("spelled").alias("spelled"))
+    after = pairs.groupBy("first").agg(F.sum("n").alias("total"), F.count("*").alias("after"))
+    kinds, words = before.agg(F.sum("before"), F.count("*")).first()
+    unknown = DISCOUNT * words / kinds if kinds else 1.0
+    known = (F.col("before") - DISCOUNT) / F.lit(float(kinds or 1)) + unknown * F.exp("spelled")
+    words = before.join(after, F.col("second") == F.col("first")).select(
+        F.col("second").alias("word"), "total", F.log(known).alias("log_p"), F.log(DISCOUNT * F.col("after") / F.col("total")).alias("left"), "spelled"
+    ).checkpoint()
+    single = words.select(F.col("word").alias("gram"), "total", (F.col("log_p") + F.col("left") - F.col("spelled") - math.log(unknown)).alias("weight"))
+    joined = pairs.select("gram", "first", "second", "n").join(words.select(F.col("word").alias("first"), "total", "left"), "first")
+    joined = joined.join(words.select(F.col("word").alias("second"), "log_p"), "second")
+    lower = F.col("left") + F.col("log_p")
+    double = joined.select("gram", F.col("n").alias("total"), (F.log((F.col("n") - DISCOUNT) / F.col("total") + F.exp(lower)) - lower).alias("weight"))
+    return single.unionByName(double), math.log(unknown)
+
+
+def perplexities(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", trusted_col: str = "trusted") -> DataFrame:
+    """Columns `id` and `perplexity` (by character) for every document with a word, under a model of the trusted ones.
+
+    What a trusted document alone has counts as unknown in it, so that it is judged like an unseen one.
+    Rows that repeat an id are taken together.
+    """
+    trusted = docs.where(trusted_col)
+    logs = docs.sparkSession.sparkContext.broadcast(spelling(trusted, text_col=text_col))
+    model, unknown = train(trusted, logs, text_col=text_col)
     kind = docs.schema[id_col].dataType.simpleString()
-    counts = docs.select(id_col, text_col).mapInArrow(_document_counts, f"id {kind}, trigram int, n int")
-    scored = counts.join(F.broadcast(model), "trigram")  # 64**3 rows, whatever the corpus
-    return scored.groupBy("id").agg(F.exp(-F.sum(F.col("n") * F.col("log_p")) / F.sum("n")).alias("perplexity"))
+    grams = docs.select(id_col, text_col, trusted_col).mapInArrow(_document_grams(logs), f"id {kind}, trusted boolean, gram long, n int, spelled double, size double")
+    weight = F.when(F.col("size").isNotNull(), F.col("spelled") + F.col("n") * unknown).when(~F.col("trusted") | (F.col("total") > F.col("n")), F.col("n") * F.col("weight"))
+    scored = grams.join(model, "gram", "left").select("id", weight.alias("log_p"), "size").where("log_p is not null")
+    return scored.groupBy("id").agg(F.exp(-F.sum("log_p") / F.sum("size")).alias("perplexity"))
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, *, quantile: float = QUANTILE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Each document's id, language, `perplexity`, `threshold` of its language and whether to `keep` it.
 
-    `trusted_ids` holds the ids of trusted documents.  Null and empty texts have no perplexity
+    `trusted_ids` holds the ids of trusted documents.  Texts without a word have no perplexity
     and aren't kept.  A language without trusted documents (null is one too) has no threshold, and all
     its texts are kept.  Without any trusted text all thresholds are null.
     """
     checkpoint_root(docs.sparkSession)
     trusted_ids = trusted_ids.select(F.col(id_col).alias("_id")).distinct()
-    trusted = docs.join(trusted_ids, docs[id_col] == trusted_ids["_id"], "left_semi")
-    scores = perplexities(docs, train(trusted, text_col=text_col), id_col=id_col, text_col=text_col).checkpoint()
+    marked = docs.join(trusted_ids, docs[id_col] == trusted_ids["_id"], "left").select(docs[id_col], docs[text_col], F.col("_id").isNotNull().alias("trusted"))
+    scores = perplexities(marked, id_col=id_col, text_col=text_col).checkpoint()
     rows = docs.select(F.col(id_col), F.col(lang_col)).join(scores, F.col(id_col) == scores["id"], "left").drop("id")
     of_trusted = rows.join(trusted_ids, F.col(id_col) == F.col("_id"), "left_semi")
     limits = of_trusted.groupBy(F.col(lang_col).alias("_lang")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))

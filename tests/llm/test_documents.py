@@ -215,3 +215,14 @@ def test_perplexity_tells_junk(spark, odd, none):
     kept = {r.doc_id: r.keep for r in perplexity.judge(docs, docs.where("doc_id < 40")).collect()}
     assert sum(kept[i] for i in range(60)) >= 55 and not kept[99] and not kept[100] and kept[101]
     assert perplexity.judge(none.selectExpr("*", "text as lang"), docs).count() == 0
+
+
+def test_perplexity_knows_word_order(spark):
+    rnd = random.Random(11)
+    order = [f"{a}{b}" for a in ("bre", "sto", "kli", "fan") for b in ("ta", "mo", "ri", "lu", "ne")]
+    good = lambda: " ".join(w for i in rnd.choices(range(17), k=20) for w in order[i : i + 4])
+    texts = [good() for _ in range(200)]
+    mixed = [" ".join(rnd.sample(t.split(), 80)) for t in texts[100:]]
+    docs = frame(spark, [(i, t, "en") for i, t in enumerate([*texts, *mixed])], "doc_id long, text string, lang string")
+    kept = [r.keep for r in perplexity.judge(docs, docs.where("doc_id < 100")).orderBy("doc_id").collect()]
+    assert sum(kept[100:200]) >= 90 and sum(kept[200:]) <= 5
