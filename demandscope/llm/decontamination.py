@@ -11,10 +11,12 @@ passage, word sequence by word sequence.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import chain, islice, repeat
 from typing import NamedTuple
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,19 @@ POSTING_BLOCK = 64
 ITEM_BLOCK = 20_000  # items in one index; larger test sets are searched index by index
 HITS = "array<struct<item:string,score:double,question_overlap:double,answer_overlap:double>>"
 
-# Every ASCII character but letters and digits parts words; others belong to words.
+# Every ASCII character but letters and digits parts words, and so do all other blanks, signs and symbols.
 PARTING = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
+SIGNS = re.compile("[" + "".join(c for c in map(chr, range(128, 0x20000)) if category(c)[0] in "ZPS" or category(c) == "Cc") + "]+")
+# Scripts without blanks between words: Thai, Lao, Burmese, Khmer, Tai, Javanese, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9df\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode().translate(PARTING).split()
+    """The words of a text in small letters; each character of a script without blanks is a word."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", SIGNS.sub(" ", text))
+    return text.encode().translate(PARTING).split()
 
 
 class Postings(NamedTuple):

@@ -36,6 +36,14 @@ def test_leaks_are_found_in_long_and_odd_texts(spark):
     assert leaks.without_leaks(docs, items.limit(0)).count() == len(texts) and leaks.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_leaks_are_found_in_scripts_without_blanks(spark):
+    items = ["一个农夫有十七只羊除了九只以外都死了还剩几只", "ชาวนามีแกะสิบเจ็ดตัวตายหมดยกเว้นเก้าตัว", "one\u2003farmer\u2014had\u00a0seventeen\u2026sheep\u3000and\u00a0two\u2014dogs"]
+    texts = [f"前文。{items[0]}后文", f"ก่อน{items[1]}หลัง", "The one farmer had seventeen sheep and two dogs.", "今天天气很好我们去公园散步"]
+    frame = lambda rows, name: spark.createDataFrame(list(enumerate(rows)), f"{name} long, text string")
+    found = leaks.find_leaks(frame(texts, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, "0"), (1, "1"), (2, "2")}
+
+
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}, "additionalProperties": False}}
 
 
