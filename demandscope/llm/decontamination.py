@@ -75,29 +75,49 @@ def sequences(tokens: list[bytes]) -> list[tuple[bytes, ...]]:
     return [tuple(tokens[i : i + SEQUENCE]) for i in range(max(1, len(tokens) - SEQUENCE + 1))] if tokens else []
 
 
-def build_index(items: list[tuple[str, str, str | None]]) -> Index:
-    """Index items given as name, question and answer.
+class Statistics(NamedTuple):
+    """Of all items: their number, their mean number of word pairs, and how many have each pair that more than one has."""
+
+    items: int
+    mean: float
+    common: dict[bytes, int]
+
+
+def item_words(question: str | None, answer: str | None) -> tuple[list[bytes], list[bytes], list[bytes]]:
+    """The words of an item's question, of its answer and of both.
 
     An item without an answer of its own has its last quarter, three words at least, checked as one.
+    """
+    asked, answered = words(question), words(answer)
+    if not answered:
+        cut = len(asked) - max(SEQUENCE, len(asked) // 4)
+        asked, answered = (asked[:cut], asked[cut:]) if cut > 0 else (asked, asked)
+    return asked, answered, asked if answered is asked else [*asked, *answered]
+
+
+def item_pairs(whole: list[bytes]) -> list[bytes]:
+    return [b" ".join(pair) for pair in zip(whole, whole[1:], strict=False)]
+
+
+def build_index(items: list[tuple[str, str, str | None]], corpus: Statistics | None = None) -> Index:
+    """Index items given as name, question and answer, which are all items or a part of those that `corpus` describes.
+
     Items of a single word are left out: no passage can be told to come from them.
     """
-    parts = []
-    for name, question, answer in items:
-        asked, answered = words(question), words(answer)
-        if not answered:
-            cut = len(asked) - max(SEQUENCE, len(asked) // 4)
-            asked, answered = (asked[:cut], asked[cut:]) if cut > 0 else (asked, asked)
-        if len(asked) > 1:
-            parts.append((name, asked, answered))
-    whole = [asked if answered is asked else [*asked, *answered] for _, asked, answered in parts]
+    split = [(name, *item_words(question, answer)) for name, question, answer in items]
+    parts = [(name, asked, answered) for name, asked, answered, _ in split if len(asked) > 1]
+    whole = [w for _, asked, _, w in split if len(asked) > 1]
+    if corpus is None:
+        pairs = [item_pairs(w) for w in whole]
+        corpus = Statistics(len(whole), sum(map(len, pairs)) / max(1, len(whole)), Counter(p for w in pairs for p in set(w)))
     known = {w: i for i, w in enumerate(sorted(set().union(*whole)))}
     counts = [Counter(known[a] * len(known) + known[b] for a, b in zip(w, w[1:], strict=False)) for w in whole]
-    frequency = Counter(t for c in counts for t in c)
-    mean = sum(c.total() for c in counts) / max(1, len(counts))
+    names = list(known)
+    frequency = {t: corpus.common.get(names[t // len(known)] + b" " + names[t % len(known)], 1) for c in counts for t in c}
     found = defaultdict(list)
     for i, count in enumerate(counts):
-        norm = K1 * (1 - B + B * count.total() / mean)
-        scores = {t: math.log1p((len(counts) - frequency[t] + 0.5) / (frequency[t] + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in count.items()}
+        norm = K1 * (1 - B + B * count.total() / corpus.mean)
+        scores = {t: math.log1p((corpus.items - frequency[t] + 0.5) / (frequency[t] + 0.5)) * n * (K1 + 1) / (n + norm) for t, n in count.items()}
         own = sum(scores.values())
         for t, s in scores.items():
             found[t].append((i, s / own))
@@ -189,6 +209,19 @@ def search(index: Index, texts: list[str], threshold: float = THRESHOLD, overlap
     return [list(f.values()) for f in found]
 
 
+def item_statistics(items: DataFrame, question_col: str, answer_col: str | None) -> Statistics:
+    @F.arrow_udf("array<binary>")
+    def pairs(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        split = [item_words(q, a) for q, a in zip(questions.to_pylist(), answers.to_pylist(), strict=True)]
+        return pa.array([item_pairs(whole) if len(asked) > 1 else None for asked, _, whole in split], pa.list_(pa.binary()))
+
+    answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
+    found = items.select(pairs(F.col(question_col), answer).alias("pairs")).where("pairs is not null")
+    number, mean = found.agg(F.count("*"), F.avg(F.size("pairs"))).first()
+    common = found.select(F.explode(F.array_distinct("pairs")).alias("pair")).groupBy("pair").count().where("count > 1")
+    return Statistics(number, mean or 0.0, {bytes(r[0]): r[1] for r in common.toLocalIterator()})
+
+
 def item_blocks(items: DataFrame, id_col: str, question_col: str, answer_col: str | None) -> Iterator[list[tuple]]:
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     rows = items.select(F.col(id_col).cast("string"), F.col(question_col), answer).toLocalIterator()
@@ -200,7 +233,7 @@ def searchers(spark: SparkSession, items: DataFrame, *, id_col: str = "item_id",
     """Column functions from a text to the items that it leaks, one function per block of items."""
 
     def searcher(block: list[tuple]) -> Callable[[Column], Column]:
-        shared = spark.sparkContext.broadcast(build_index(block))
+        shared = spark.sparkContext.broadcast(build_index(block, corpus))
 
         @F.arrow_udf(HITS)
         def leaks(texts: pa.Array) -> pa.Array:
@@ -210,6 +243,7 @@ def searchers(spark: SparkSession, items: DataFrame, *, id_col: str = "item_id",
 
         return leaks
 
+    corpus = item_statistics(items, question_col, answer_col)
     return [searcher(block) for block in item_blocks(items, id_col, question_col, answer_col)]
 
 

@@ -44,6 +44,18 @@ def test_leaks_are_found_in_scripts_without_blanks(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, "0"), (1, "1"), (2, "2")}
 
 
+def test_scores_do_not_depend_on_blocks_of_items(spark, monkeypatch):
+    rnd = random.Random(3)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(12)], k=rnd.randint(8, 30))) for _ in range(60)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    search = lambda: sorted(leaks.find_leaks(items.withColumnRenamed("item_id", "doc_id"), items).collect())
+    whole = search()
+    monkeypatch.setattr(leaks, "ITEM_BLOCK", 7)
+    parted = search()
+    assert len(whole) >= 60 and [r[:2] for r in parted] == [r[:2] for r in whole]
+    assert np.allclose([r.score for r in parted], [r.score for r in whole])
+
+
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}, "additionalProperties": False}}
 
 
