@@ -35,7 +35,11 @@ HITS = "array<struct<item:string,score:double,question_overlap:double,answer_ove
 
 # Every ASCII character but letters and digits parts words, and so do all other blanks, signs and symbols.
 PARTING = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
-SIGNS = re.compile("[" + "".join(c for c in map(chr, range(128, 0x20000)) if category(c)[0] in "ZPS" or category(c) == "Cc") + "]+")
+# Characters above U+FFFF have a pattern of their own, since a set that holds any is searched one by one.
+SIGNS, WIDE_SIGNS = (
+    re.compile("[" + "".join(c for c in map(chr, codes) if category(c)[0] in "ZPS" or category(c) == "Cc") + "]+") for codes in (range(128, 0x10000), range(0x10000, 0x20000))
+)
+WIDE = re.compile("[\U00010000-\U0010ffff]")
 # Scripts without blanks between words: Thai, Lao, Burmese, Khmer, Tai, Javanese, kana and Chinese characters.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9df\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
@@ -44,6 +48,8 @@ def words(text: str | None) -> list[bytes]:
     """The words of a text in small letters; each character of a script without blanks is a word."""
     text = (text or "").lower()
     if not text.isascii():
+        if WIDE.search(text):
+            text = WIDE_SIGNS.sub(" ", text)
         text = UNSPACED.sub(r" \g<0> ", SIGNS.sub(" ", text))
     return text.encode().translate(PARTING).split()
 
