@@ -9,7 +9,7 @@ A scene label joins seven parts with `;` in a fixed order:
 
 The target tier compares the actual with the run's nearest-rank quartiles,
 so each run's quartiles are computed once (a small aggregate) and joined back
-by run id.  Scene roll-ups are grouped sums; the number of scenes per run is
+by run id.  Pairs without a day, a flag or a history column have no such part in their labels.  Scene roll-ups are grouped sums; the number of scenes per run is
 bounded (at most 288 labels), so ranking scenes inside a run is cheap.
 """
 
@@ -24,13 +24,16 @@ from demandscope.operators.scoring import lenient_pairs
 from demandscope.session import computed_once
 
 HISTORY_SHORT_DAYS = 30
+FLAGS = {"is_holiday": "holiday", "is_peak_day": "peak_day", "is_long_tail": "long_tail"}
 
 
 def _flag(col: str, yes: str) -> F.Column:
     return F.when(truthy(col), F.lit(yes)).otherwise(F.lit(f"not_{yes}"))
 
 
-def _day_kind() -> F.Column:
+def _day_kind(columns: list[str]) -> F.Column:
+    if "ds" not in columns:
+        return F.lit(None).cast("string")
     return F.when(F.dayofweek(parse_day("ds")).isin(1, 7), "weekend").otherwise("weekday")
 
 
@@ -45,16 +48,16 @@ def _target_tier() -> F.Column:
     )
 
 
-def _circumstances() -> F.Column:
-    """The five parts of a label after the target tier."""
+def _circumstances(columns: list[str]) -> F.Column:
+    """The parts of a label after the target tier; flags and history only where there is a column for them."""
     e = F.col("prediction") - F.col("actual")
     direction = (
         F.when(is_nan_safe(e), "exact").when(e > 0, "overestimate").when(e < 0, "underestimate").otherwise("exact")
     )
     h = lenient_number("history_days")
     history = F.when(~is_nan_safe(h) & (h < HISTORY_SHORT_DAYS), "short_history").otherwise("enough_history")
-    flags = [_flag("is_holiday", "holiday"), _flag("is_peak_day", "peak_day"), _flag("is_long_tail", "long_tail")]
-    return F.concat_ws(";", direction, *flags, history)
+    parts = [_flag(c, yes) for c, yes in FLAGS.items() if c in columns]
+    return F.concat_ws(";", direction, *parts, *([history] if "history_days" in columns else []))
 
 
 def _quartiles(pairs: DataFrame, rows: str | None = None) -> DataFrame:
@@ -64,7 +67,7 @@ def _quartiles(pairs: DataFrame, rows: str | None = None) -> DataFrame:
 def scene_rows(pairs: DataFrame) -> DataFrame:
     """Every one of the `run_pairs` with its scene label; they are used twice, so compute them once before."""
     pairs = lenient_pairs(pairs)
-    label = F.concat_ws(";", _day_kind(), _target_tier(), _circumstances())
+    label = F.concat_ws(";", _day_kind(pairs.columns), _target_tier(), _circumstances(pairs.columns))
     return pairs.join(_quartiles(pairs), "run_id").select(
         "run_id", "split", "sku", "store", "ds", "actual", "prediction", label.alias("scene")
     )
@@ -79,7 +82,7 @@ def scene_totals(pairs: DataFrame) -> DataFrame:
     e = F.col("prediction") - F.col("actual")
     sums = computed_once(
         lenient_pairs(pairs)
-        .groupBy("run_id", "actual", _day_kind().alias("_day"), _circumstances().alias("_rest"))
+        .groupBy("run_id", "actual", _day_kind(pairs.columns).alias("_day"), _circumstances(pairs.columns).alias("_rest"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.abs(e)).alias("abs_error_sum"), F.sum(e).alias("bias_sum"))
     )
     label = F.concat_ws(";", "_day", _target_tier(), "_rest")
@@ -112,9 +115,13 @@ def with_share(totals: DataFrame) -> DataFrame:
 
 
 def top_contributors(totals: DataFrame, n: int = 3) -> DataFrame:
-    """The `n` scenes per run with the largest absolute error (ties: WAPE desc with NULL as -1, label)."""
-    shared = with_share(totals)
-    w = Window.partitionBy("run_id").orderBy(
-        F.col("abs_error_sum").desc(), F.coalesce(F.col("wape"), F.lit(-1.0)).desc(), F.col("scene").asc()
-    )
+    """The `n` scenes per run with the largest known absolute error (ties: WAPE desc with NULL and NaN as -1, label).
+
+    A NaN error is unknown: such a scene comes after all others, has no share and isn't part of the run's total.
+    """
+    no_value = F.lit(None).cast("double")
+    known, wape = (F.nanvl(F.col(c), no_value) for c in ("abs_error_sum", "wape"))
+    run_total = totals.groupBy("run_id").agg(F.sum(known).alias("_total"))
+    shared = totals.join(run_total, "run_id").withColumn("share", safe_ratio(known, F.col("_total"))).drop("_total")
+    w = Window.partitionBy("run_id").orderBy(known.desc_nulls_last(), F.coalesce(wape, F.lit(-1.0)).desc(), F.col("scene").asc())
     return shared.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

@@ -523,7 +523,9 @@ FROM {_SCENE_TOTALS} t
 """
 
 SCENE_CONTRIBUTION_SQL = f"""
-WITH r AS ({SCENE_REPORT_SQL}),
-k AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY abs_error_sum DESC, coalesce(wape, -1) DESC, scene) AS rank FROM r)
-SELECT run_id, CAST(rank AS INTEGER) AS rank, scene, abs_error_sum, wape, share FROM k WHERE rank <= 3
+WITH r AS (SELECT *, CASE WHEN NOT isnan(abs_error_sum) THEN abs_error_sum END AS known FROM ({SCENE_REPORT_SQL}) s),
+k AS (SELECT *, sum(known) OVER (PARTITION BY run_id) AS total, row_number() OVER (PARTITION BY run_id
+  ORDER BY known DESC NULLS LAST, CASE WHEN wape IS NULL OR isnan(wape) THEN -1 ELSE wape END DESC, scene) AS rank FROM r)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, scene, abs_error_sum, wape, CASE WHEN total <> 0 THEN known / total END AS share
+FROM k WHERE rank <= 3
 """
