@@ -27,7 +27,7 @@ from demandscope.llm.texts import WORD
 from demandscope.session import checkpoint_root
 
 ROOT = bytes(16)
-FEWEST = 1000  # conversations that a node needs at least to count as crowded
+FEWEST = 100  # conversations that a node needs at least to count as crowded
 MOST_CROWDED = 100_000  # nodes that can be crowded; the driver and all tasks hold these
 QUEUE = 100_000  # messages that a task keeps in memory
 PACK = 1 << 20  # characters of ids that travel as one row
