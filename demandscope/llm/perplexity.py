@@ -27,11 +27,12 @@ from demandscope.llm.texts import read, slices
 from demandscope.session import checkpoint_root
 
 SYMBOLS = 64
-QUANTILE = 0.99  # of trusted documents, by language
+QUANTILE = 0.97  # of trusted documents, by language
 RARE = 2.0**-18  # a word below this part of all trusted words is rare, so at most 2**18 words are not
 PLACES = 20  # bits of a word's number in a pair
 RUN_BYTES = 4 << 20
 HELD = 4_000_000  # pairs that a task holds before it adds up equal ones
+SENT_IDS = 1_000_000  # trusted ids that may travel to the texts, some 50 MB
 WORDS = re.compile(r"\w+|[^\w\s]")
 
 
@@ -101,6 +102,7 @@ class Model(NamedTuple):
     total: np.ndarray  # how often each word has a word after it
     left: np.ndarray  # the part of its followers that is kept for unknown pairs
     discounts: np.ndarray
+    spare: np.ndarray  # occurrences that each word can lose and still be common; below 0 where two texts alone have it
 
 
 def _tokens(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -250,9 +252,11 @@ def train(trusted: DataFrame, shards: int) -> tuple[Model, DataFrame]:
     spark = trusted.sparkSession
     words = trusted.select("text").mapInArrow(_count_words, "word string, n long, texts long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).checkpoint()
     least = (words.agg(F.sum("n")).first()[0] or 0) * RARE
-    common = words.where((F.col("texts") > 1) & (F.col("n") >= least)).select("word").toPandas()["word"]
-    hashes = np.unique(_hashes(["", *common]))
-    size = len(hashes) + 1
+    common = words.where((F.col("texts") > 1) & (F.col("n") >= least) & (F.col("word") != "")).toPandas()
+    hashes = _hashes(["", *common["word"]])
+    spare = np.append(np.inf, np.where(common["texts"] > 2, common["n"] - least, -1))
+    hashes, order = np.unique(hashes, return_index=True)
+    spare, size = spare[order], len(hashes) + 1
 
     counted = trusted.select("text").mapInArrow(_count_pairs(spark.sparkContext.broadcast(hashes), shards), "shard int, n int, packed binary")
     pairs = counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merge_shards, "shard int, n int, packed binary").checkpoint()
@@ -264,7 +268,7 @@ def train(trusted: DataFrame, shards: int) -> tuple[Model, DataFrame]:
     kept_back = taken[1] * of["n1"] + taken[2] * of["n2"] + taken[3] * (of["n3"] + of["n4"] + of["more"])
     left = np.divide(kept_back, of["total"], out=np.ones(size), where=of["total"] > 0)
     single = _interpolate(of["before"].astype(np.int64), np.full(size, 1 / size))
-    return Model(hashes, spelling(words), single, of["total"], left, taken), pairs
+    return Model(hashes, spelling(words), single, of["total"], left, taken, np.append(spare, np.inf)), pairs
 
 
 def _ask(model, shards: int, fields: pa.Schema):
@@ -277,22 +281,25 @@ def _ask(model, shards: int, fields: pa.Schema):
             done = 0
             for run in slices(batch.column(3), RUN_BYTES):
                 words, codes, sizes = _tokens(run.to_pylist())
-                places, texts, n = _places(words, known.hashes), len(run), np.repeat(np.arange(len(run)), sizes)
+                own, texts, n = [batch.column(i).slice(done, len(run)) for i in range(3)], len(run), np.repeat(np.arange(len(run)), sizes)
+                judged, rare = own[2].to_numpy(zero_copy_only=False), len(known.hashes)
+                place = _places(words, known.hashes)[codes]
+                mine = np.flatnonzero(judged[n])  # words that are common only with the text's own help are rare in it
+                _, of, times = np.unique(n[mine] << PLACES | place[mine], return_inverse=True, return_counts=True)
+                place[mine[times[of] > known.spare[place[mine]]]] = rare
                 of, trigram = trigrams([w + " " for w in words])
                 spelled = np.bincount(of, known.spelling[trigram], len(words))
-                log_p = np.where(places == len(known.hashes), spelled, 0)[codes] + alone[places[codes]]
+                log_p = np.where(place == rare, spelled[codes], 0) + alone[place]
                 log_p[np.cumsum(sizes) - sizes] = 0  # nothing comes before the word that starts a text
-                pairs, of = _pairs(places[codes], sizes)
+                pairs, of = _pairs(place, sizes)
                 log_p = np.bincount(n, log_p, texts) + np.bincount(of, left[pairs >> PLACES], texts)
                 size = np.where(sizes > 2, np.bincount(n, np.array([len(w) + 1 for w in words])[codes], texts), 0.0)
-                own = [batch.column(i).slice(done, texts) for i in range(3)]
                 yield _record(fields, texts, shard=np.arange(texts) % shards, kind=np.full(texts, 2), chunk=np.full(texts, chunk), at=np.arange(texts), id=own[0], lang=own[1], trusted=own[2], log_p=log_p, size=size)
 
                 order = np.lexsort([pairs, of])
                 new = np.append(True, (np.diff(pairs[order]) != 0) | (np.diff(of[order]) != 0))[: len(order)]
                 pairs, of, times = pairs[order][new], of[order][new], np.diff(np.append(np.flatnonzero(new), len(order)))
-                judged = own[2].to_numpy(zero_copy_only=False).astype(np.int64)[of]
-                asked = [(s, len(a), pack(pairs[a], of[a], times[a] * 2 + judged[a])) for s, a in _by_shard(pairs, shards)]
+                asked = [(s, len(a), pack(pairs[a], of[a], times[a] * 2 + judged[of[a]])) for s, a in _by_shard(pairs, shards)]
                 shard, length, packed = zip(*asked, strict=True)
                 yield _record(fields, len(asked), shard=shard, kind=[1] * len(asked), chunk=[chunk] * len(asked), at=[texts] * len(asked), n=length, packed=packed)
                 chunk, done = chunk + 1, done + texts
@@ -394,7 +401,9 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, *, quantile: float = QUANTILE
     longer text, with some 100 times its bytes.  Other columns are not read.
     """
     checkpoint_root(docs.sparkSession)
-    good = trusted_ids.select(F.col(id_col).alias("_good")).where("_good is not null").distinct()
+    good = trusted_ids.select(F.col(id_col).alias("_good")).where("_good is not null").distinct().checkpoint()
+    if good.count() <= SENT_IDS:
+        good = F.broadcast(good)  # else both sides are shuffled, texts included
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     rows = rows.join(good, F.col("id") == F.col("_good"), "left").select("id", "lang", F.col("_good").isNotNull().alias("trusted"), "text")
     scores = perplexities(rows).checkpoint()

@@ -226,3 +226,43 @@ def test_perplexity_knows_word_order(spark):
     docs = frame(spark, [(i, t, "en") for i, t in enumerate([*texts, *mixed])], "doc_id long, text string, lang string")
     kept = [r.keep for r in perplexity.judge(docs, docs.where("doc_id < 100")).orderBy("doc_id").collect()]
     assert sum(kept[100:200]) >= 90 and sum(kept[200:]) <= 5
+
+
+def plain_perplexities(texts, trusted):
+    """Perplexities by a model of pairs, each trusted text judged without its own; every word that is common is common without it too."""
+    cut = [["", *perplexity.WORDS.findall(t), ""] for t in texts]
+    good = [c for c, t in zip(cut, trusted, strict=True) if t]
+    pairs = Counter(p for c in good for p in zip(c, c[1:], strict=False))
+    by_count = Counter(pairs.values())
+    taken = perplexity.discounts(*(by_count[k] for k in (1, 2, 3, 4)))
+    total, kept, before = Counter(), Counter(), Counter()
+    for (a, b), n in pairs.items():
+        total[a] += n
+        kept[a] += taken[min(n, 3)]
+        before[b] += 1
+    lower = perplexity.discounts(*(list(before.values()).count(k) for k in (1, 2, 3, 4)))
+    share = sum(lower[min(n, 3)] for n in before.values()) / len(pairs)
+    single = {w: (n - lower[min(n, 3)]) / len(pairs) + share / (len(before) + 1) for w, n in before.items()}
+    for c, own in zip(cut, trusted, strict=True):
+        mine, log_p = Counter(zip(c, c[1:], strict=False)) if own else Counter(), 0.0
+        for a, b in zip(c, c[1:], strict=False):
+            n = pairs[a, b] - mine[a, b]
+            log_p += np.log((n - taken[min(n, 3)]) / total[a] * (n > 0) + kept[a] / total[a] * single[b])
+        yield np.exp(-log_p / sum(len(w) + 1 for w in c))
+
+
+def test_perplexity_equals_a_plain_computation(spark):
+    rnd = random.Random(14)
+    texts = [" ".join(rnd.choices("aa b ccc d eee f gg h".split(), [9, 7, 5, 3, 2, 2, 2, 1], k=40)) for _ in range(60)]
+    docs = frame(spark, [(None if i % 7 == 0 else i % 50, t, i < 45 and i % 7 != 0) for i, t in enumerate(texts)], "id long, text string, trusted boolean")
+    found = sorted(r.perplexity for r in perplexity.perplexities(docs.selectExpr("*", "'x' as lang").repartition(5)).collect())
+    assert found == pytest.approx(sorted(plain_perplexities(texts, [i < 45 and i % 7 != 0 for i in range(60)])))
+
+
+def test_rows_that_share_an_id_are_judged_alone(spark):
+    rnd = random.Random(15)
+    good = lambda: " ".join(rnd.choices("the little words that make up good texts".split(), k=30))
+    rows = [(i, good(), "en") for i in range(60)] + [(None, good(), "en"), (None, "%$# !!|| " * 30, "en"), (3, "%$# !!|| " * 30, "en")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    kept = Counter((r.doc_id, r.keep) for r in perplexity.judge(docs, docs.where("doc_id between 10 and 50")).collect() if r.doc_id in (None, 3))
+    assert kept == {(None, True): 1, (None, False): 1, (3, True): 1, (3, False): 1}
