@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandscope.functions.commands import with_command
+from demandscope.functions.nested import nested_object
 from demandscope.functions.parsing import DECIMAL_RE, strip_ws, with_fenced_columns
 from demandscope.operators.asof import next_event
 
@@ -301,30 +302,31 @@ def _least_struct(a: Column, b: Column) -> Column:
     )
 
 
-def card_payload_commands(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+# Names under which card clients send the fields that a reviewer filled in.
+FORM_NAMES = ("form_value", "formValue", "input_values", "inputValues")
+
+
+def card_payload_commands(payloads: DataFrame, payload_col: str = "payload", value_path: str = "$.action.value", no_trial: str | None = "") -> DataFrame:
     """Commands from raw card-callback payloads (JSON text).
 
-    The command is `action.value.command`, followed by the trimmed
-    `action.form_value.suggestion` when there is one; it is classified with the
-    review-command rules.  `trial_id` comes from `action.value.trial_id`
-    (empty when absent) and a non-empty `action.value.phase` replaces the
-    classified phase.
+    The button's command is `command` at `value_path`, followed by the trimmed `suggestion` of the form when there is one.  The form is
+    the first object under one of `FORM_NAMES`, at any depth.  The text is classified with the review-command rules.
+    `trial_id` comes from the button (`no_trial` when absent), whose `phase` replaces the classified one unless it is empty.
     """
-    v = F.try_parse_json(F.col(payload_col))
-    x = with_fenced_columns(payloads, {"_pv": v})
+    x = with_fenced_columns(payloads, {"_pv": F.try_parse_json(F.col(payload_col)), "_form": F.try_parse_json(nested_object(F.col(payload_col), FORM_NAMES))})
 
-    def get(path: str) -> Column:
-        return F.try_variant_get(F.col("_pv"), path, "string")
+    def get(name: str) -> Column:
+        return F.try_variant_get(F.col("_pv"), f"{value_path}.{name}", "string")
 
-    command = F.coalesce(get("$.action.value.command"), F.lit(""))
-    suggestion = strip_ws(F.coalesce(get("$.action.form_value.suggestion"), F.lit("")))
+    command = F.coalesce(get("command"), F.lit(""))
+    suggestion = strip_ws(F.coalesce(F.try_variant_get(F.col("_form"), "$.suggestion", "string"), F.lit("")))
     text = F.when(suggestion != "", strip_ws(F.concat_ws(" ", command, suggestion))).otherwise(command)
     x = with_command(x.withColumn("_text", text), "_text", prefix="_c_")
-    phase = get("$.action.value.phase")
+    phase = get("phase")
     return x.select(
         "*",
         F.col("_c_action").alias("action"),
         F.when(phase.isNotNull() & (phase != ""), phase).otherwise(F.col("_c_phase")).alias("phase"),
         F.col("_c_supplement").alias("supplement"),
-        F.coalesce(get("$.action.value.trial_id"), F.lit("")).alias("trial_id"),
-    ).drop("_pv", "_text", "_c_action", "_c_phase", "_c_supplement")
+        F.coalesce(get("trial_id"), F.lit(no_trial)).alias("trial_id"),
+    ).drop("_pv", "_form", "_text", "_c_action", "_c_phase", "_c_supplement")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandscope.functions import sqltext
+from demandscope.functions.parsing import strict_number
 from demandscope.operators import badcases as bc
 from demandscope.plans import evaluation as evaluation_sql
 from demandscope.operators import logs as lg
 from demandscope.operators import scenes as sc
 from demandscope.operators import scoring as sco
+from demandscope.operators import slices as sl
 from demandscope.operators import snapshots as sn
 from demandscope.operators.anomalies import anomaly_rows
 from demandscope.operators.attempts import KEEP_MAX_BIAS_GROWTH, KEEP_MIN_WAPE_GAIN
@@ -123,6 +125,19 @@ def metric_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def slice_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which slices of the test data each candidate run improved or worsened against its baseline run."""
+    t = Tables(spark, tables_dir)
+    pairs = sco.forecast_pairs(
+        t.forecasts.where(F.col("split") == "test"),
+        t.actuals,
+        number=lambda c: strict_number(c, allow_infinity=False),
+        forecast_cols=("run_id",),
+        actual_cols=("is_holiday", "is_peak_day", "is_long_tail", "history_days"),
+    )
+    return sl.slice_changes(pairs, t.runs)
+
+
 def report_context(spark: SparkSession, tables_dir: str, top_scenes: int = 3) -> DataFrame:
     """One record per run gathering metrics, leading scenes, bad cases, anomalies, log summary and comparison."""
     t = Tables(spark, tables_dir)
@@ -211,3 +226,23 @@ SELECT run_id, baseline_run_id, metric, old_value, new_value, new_value - old_va
     <> max(CASE WHEN metric = 'rows' THEN old_value END) OVER (PARTITION BY run_id), true) AS population_mismatch
 FROM x
 """
+
+_NUM, _FLAG = lambda c: sqltext.strict_num(c, infinity=False), lambda c, yes: f"CASE WHEN {sqltext.truthy(c)} THEN '{yes}' ELSE 'not_{yes}' END"
+
+SLICE_CHANGES_SQL = f"""
+WITH p AS (SELECT * FROM (SELECT f.run_id, f.ds, {_NUM('f.prediction')} AS p, {_NUM('a.actual')} AS a, is_holiday, is_peak_day, is_long_tail, history_days
+  FROM forecasts f JOIN actuals a ON f.sku = a.sku AND f.store = a.store AND f.ds = a.ds WHERE f.split = 'test') x WHERE p IS NOT NULL AND a IS NOT NULL),
+o AS (SELECT run_id, a, row_number() OVER (PARTITION BY run_id ORDER BY a) - 1 AS i, count(*) OVER (PARTITION BY run_id) AS n FROM p),
+q AS (SELECT run_id, max(a) FILTER (i = round_even((n - 1) * 0.25, 0)) AS q25, max(a) FILTER (i = round_even((n - 1) * 0.75, 0)) AS q75 FROM o GROUP BY run_id),
+c AS (SELECT r.run_id AS candidate, u.side, CASE WHEN side = 'new' THEN r.run_id ELSE r.baseline_run_id END AS run_id, q25, q75
+  FROM runs r JOIN q ON q.run_id = r.run_id, (VALUES ('new'), ('old')) u(side) WHERE r.baseline_run_id IS NOT NULL),
+s AS (SELECT candidate, side, p, a, unnest(['all', CASE WHEN dayofweek({sqltext.parse_day('ds')}) IN (0, 6) THEN 'weekend' ELSE 'weekday' END,
+  CASE WHEN a >= q75 THEN 'high_target' WHEN a <= q25 THEN 'low_target' ELSE 'normal_target' END,
+  {_FLAG('is_holiday', 'holiday')}, {_FLAG('is_peak_day', 'peak_day')}, {_FLAG('is_long_tail', 'long_tail')},
+  CASE WHEN coalesce({_NUM('history_days')}, 0) < 30 THEN 'short_history' ELSE 'enough_history' END]) AS slice FROM p JOIN c ON c.run_id = p.run_id),
+m AS (SELECT candidate AS run_id, slice, count(*) FILTER (side = 'old') AS old_rows, count(*) FILTER (side = 'new') AS new_rows,
+  sum(abs(p - a)) FILTER (side = 'old') / nullif(sum(a) FILTER (side = 'old'), 0) AS old_wape, sum(abs(p - a)) FILTER (side = 'new') / nullif(sum(a) FILTER (side = 'new'), 0) AS new_wape,
+  sum(p - a) FILTER (side = 'old') / nullif(sum(a) FILTER (side = 'old'), 0) AS old_bias, sum(p - a) FILTER (side = 'new') / nullif(sum(a) FILTER (side = 'new'), 0) AS new_bias
+  FROM s GROUP BY candidate, slice)
+SELECT *, round(old_wape - new_wape, 6) AS wape_delta, round(abs(new_bias) - abs(old_bias), 6) AS bias_delta FROM m WHERE new_rows > 0
+"""
