@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandscope.operators import phases as ph
 from demandscope.operators import snapshots as sn
+from demandscope.operators.reports import ReportRules, report_checks
 from demandscope.session import job_output
 from demandscope.sources.sinks import merge_by_key
 from demandscope.sources.tables import Tables
@@ -80,10 +81,24 @@ def source_capabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sn.source_capabilities(_files(spark, tables_dir))
 
 
-def report_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Markdown documents checked for forbidden phrases and for the marks of every suggestion block."""
+# The house rules for reports and suggestions. Marks: evidence, action, validation. Phrases: fitness to go live, certain causes, verdicts on
+# the model, and claims about a baseline. Notice: without predictions or actuals, metrics could not be computed again.
+REPORT_RULES = ReportRules(
+    heading="建议",
+    level=2,
+    marks=["证据：", "动作：", "验证："],
+    never=["可以上线", "must be the root cause", "definitely caused by", "模型效果很好", "模型效果很差", "优于 baseline", "低于 baseline", "baseline_wape"],
+    notice="由于缺少 prediction 或 actual，本次无法重新计算 WAPE/MAPE/Bias。",
+)
+
+
+def report_check(spark: SparkSession, tables_dir: str, rules: ReportRules = REPORT_RULES) -> DataFrame:
+    """Markdown documents checked for forbidden phrases, the marks of every suggestion and the notice of diagnostic reports."""
     files = _files(spark, tables_dir)
-    return sn.report_checks(files, sn.artifact_status(files, sn.file_classes(files)))
+    status = sn.artifact_status(files, sn.file_classes(files)).select("snapshot", "mode")
+    path = F.lower("path")
+    documents = files.where(path.endswith(".md") & F.col("content").isNotNull()).withColumn("is_report", F.contains(path, F.lit("report")))
+    return report_checks(documents.join(status, "snapshot", "left"), rules)
 
 
 def experiment_scan(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
