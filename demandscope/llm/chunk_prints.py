@@ -87,7 +87,8 @@ def with_successors(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(rows.select("id").approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts)))
+    found = sorted(set(rows.select("id").approxQuantile("id", [i / parts for i in range(parts)], 0.1 / parts)))
+    cuts = found[1:]  # the lowest id stays in the first range, where rows without an id follow it
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="id", outputCol="range")
     if not cuts:
         rows = rows.withColumn("range", F.lit(0.0))

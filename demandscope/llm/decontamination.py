@@ -108,11 +108,11 @@ def item_pairs(whole: list[bytes]) -> list[bytes]:
 def build_index(items: list[tuple[str, str, str | None]], corpus: Statistics | None = None) -> Index:
     """Index items given as name, question and answer, which are all items or a part of those that `corpus` describes.
 
-    Items of a single word are left out: no passage can be told to come from them.
+    Items of a single word, answer included, are left out: no passage can be told to come from them.
     """
     split = [(name, *item_words(question, answer)) for name, question, answer in items]
-    parts = [(name, asked, answered) for name, asked, answered, _ in split if len(asked) > 1]
-    whole = [w for _, asked, _, w in split if len(asked) > 1]
+    parts = [(name, asked, answered) for name, asked, answered, w in split if len(w) > 1]
+    whole = [w for *_, w in split if len(w) > 1]
     if corpus is None:
         pairs = [item_pairs(w) for w in whole]
         corpus = Statistics(len(whole), sum(map(len, pairs)) / max(1, len(whole)), Counter(p for w in pairs for p in set(w)))
@@ -206,7 +206,10 @@ def search(index: Index, texts: list[str], threshold: float = THRESHOLD, overlap
         if not hits:
             continue
         start = (s - int(first[doc])) * stride
-        shown = set(sequences(tokens[doc][start : start + 2 * stride]))
+        passage = tokens[doc][start : start + 2 * stride]
+        # Parts of fewer words than a sequence are looked for as a whole.
+        lengths = {len(part[0]) for i, _ in hits for part in (index.items[i].question, index.items[i].answer)}
+        shown = set(chain.from_iterable(zip(*(passage[i:] for i in range(n)), strict=False) for n in lengths))
         for i, score in hits:
             item = index.items[i]
             question, answer = (sum(x in shown for x in part) / len(part) for part in (item.question, item.answer))
@@ -219,7 +222,7 @@ def item_statistics(items: DataFrame, question_col: str, answer_col: str | None)
     @F.arrow_udf("array<binary>")
     def pairs(questions: pa.Array, answers: pa.Array) -> pa.Array:
         split = [item_words(q, a) for q, a in zip(questions.to_pylist(), answers.to_pylist(), strict=True)]
-        return pa.array([item_pairs(whole) if len(asked) > 1 else None for asked, _, whole in split], pa.list_(pa.binary()))
+        return pa.array([item_pairs(whole) if len(whole) > 1 else None for *_, whole in split], pa.list_(pa.binary()))
 
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     found = items.select(pairs(F.col(question_col), answer).alias("pairs")).where("pairs is not null")

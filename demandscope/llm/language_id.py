@@ -17,6 +17,7 @@ LENGTHS = (1, 2, 3)
 UNKNOWN = "und"
 SMOOTHING = 0.5
 RUN_BYTES = 1 << 20
+PIECE = 1 << 20  # n-grams whose probabilities a task holds at once
 
 
 @lru_cache(1)
@@ -87,6 +88,16 @@ def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") ->
     return langs, logs.astype(np.float32)
 
 
+def summed(logs: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each text's rows of `logs`, taken piece by piece, so that a long text needs no more memory than others."""
+    total = np.zeros((len(starts), logs.shape[1]))
+    for at in range(0, len(buckets), PIECE):
+        piece = buckets[at : at + PIECE]
+        first, last = np.searchsorted(starts, at, side="right") - 1, np.searchsorted(starts, at + len(piece))
+        total[first:last] += np.add.reduceat(logs[piece], np.maximum(starts[first:last] - at, 0), axis=0)
+    return total
+
+
 def predictor(spark: SparkSession, model: tuple[list[str], np.ndarray]) -> Callable[[Column], Column]:
     """A column function from text to a struct of `lang` and `score`, the model's probability for it.
 
@@ -105,7 +116,7 @@ def predictor(spark: SparkSession, model: tuple[list[str], np.ndarray]) -> Calla
             if not langs:
                 spelled[:] = False
                 langs, logs = [UNKNOWN], np.zeros(((1 << BITS) + 1, 1), np.float32)
-            total = logs[-1].astype(np.float64) + sum(np.add.reduceat(logs[row], starts, axis=0) for row in buckets)
+            total = logs[-1].astype(np.float64) + sum(summed(logs, row, starts) for row in buckets)
             odds = np.exp(total - total.max(axis=1, keepdims=True))
             named += [langs[i] if ok else UNKNOWN for i, ok in zip(odds.argmax(axis=1), spelled, strict=True)]
             scores += np.where(spelled, odds.max(axis=1) / odds.sum(axis=1), 0.0).tolist()

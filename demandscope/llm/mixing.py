@@ -77,14 +77,14 @@ def mix_sources(
     """`docs` with `size` (words), `source_size`, `target` (words) and `copies` (0 to `max_rounds`).
 
     Sources sorted by code point, null last, take `weights` in turn; the mix holds `share`
-    of all words.  Null and empty texts have size 0.  Rows that repeat in id and size
+    of all words.  Null and empty texts have size 0.  Rows that repeat in id and text
     are taken or left together.  Columns of `docs` with one of the four new names are
     replaced; an empty table stays empty.  The result depends on the rows alone, not on their order.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     source, size = F.col(source_col), word_count(F.col(text_col))
-    place = F.struct(F.xxhash64(F.col(id_col)).alias("h"), F.col(id_col).alias("id"), size.alias("size"))
+    place = F.struct(F.xxhash64(F.col(id_col), F.col(text_col)).alias("h"), F.col(id_col).alias("id"), size.alias("size"))
     rows = docs.select(source.alias("source"), place.alias("place")).checkpoint()
 
     sizes = sorted(rows.groupBy("source").agg(F.sum("place.size")).collect(), key=lambda r: (r[0] is None, r[0]))

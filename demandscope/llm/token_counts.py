@@ -25,6 +25,7 @@ from demandscope.llm.texts import read, slices
 MODEL = "piece_bpe_32k.model"
 GAP = "▁"  # sentencepiece writes a blank as this character
 MAX_KNOWN = 1_000_000  # parts a worker remembers before it starts afresh
+LONG = 100  # characters of a part that isn't worth remembering
 # Text that a normalising model would change: double and outer blanks, a ligature, a wide letter.
 PROBE = " a  b ﬁ Ａ "
 
@@ -82,7 +83,11 @@ def _count(shared, digest: str, texts: list[str]) -> list[int]:
         known.update(whole)
         unknown = list(set().union(*parts).difference(known))
     known.update(zip(unknown, part_counts(model, unknown), strict=True))
-    return [sum(map(known.__getitem__, p)) for p in parts]
+    counts = [sum(map(known.__getitem__, p)) for p in parts]
+    for part in unknown:
+        if len(part) > LONG:
+            del known[part]
+    return counts
 
 
 def token_counter(spark: SparkSession, model_file: str) -> Callable[[Column], Column]:

@@ -26,15 +26,19 @@ CALL = "struct<step:int,id:string,name:string,arguments:string,problem:string>"
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys, no spare blanks and characters as they are: equal values give equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spare blanks and characters as they are: equal values give equal texts.
+
+    NaN and infinite numbers are no JSON and raise `ValueError`.
+    """
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def problem(value: Any, schema: dict, path: str = "arguments") -> str | None:
     """The first way in which `value` breaks a JSON schema (type, enum, properties, required, items), or None."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{path} is no {kind}"
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES.get(k, ())) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+        return f"{path} is no {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path} is none of the allowed values"
     if isinstance(value, dict):
@@ -77,6 +81,8 @@ def order_calls(calls: list[dict], schemas: dict[str, dict]) -> list[dict]:
             text = canonical(arguments)
         except ValueError:
             found, text = "arguments are no JSON", call["arguments"]
+        except RecursionError:
+            found, text = "arguments are nested too deeply", call["arguments"]
         out.append({"step": step, "id": call["id"], "name": call["name"], "arguments": text, "problem": "calls wait for each other" if circular else found})
     return out
 
@@ -99,6 +105,7 @@ def link_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     call, and `json` is the canonical JSON.  A result takes turn and step from its call; without one it
     stays at its own turn.  If an identifier repeats in a conversation, its first call (by turn and step) is the one that
     results belong to; repeated results all stay.  Null texts are written as null.  Identifiers that are null link nothing.
+    Long texts stay whole, other columns are not read, and without messages there are no rows.
     """
     given = messages.select("conv_id", "turn", "role", "text", "calls", "call_id")
     plain = given.where(F.col("call_id").isNull() & ((F.col("role") != "tool") | F.col("role").isNull()))

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -96,7 +98,10 @@ def matches(lexicon: Lexicon, folded: str) -> list[tuple[int, int, float]]:
         for end, (size, weight) in _matcher(tuple(lexicon.weights.items()), tuple(lexicon.exceptions)).iter(folded):
             (excused if weight is None else found).append((end + 1 - size, end + 1, weight))
     if excused:
-        found = [m for m in found if not any(a <= m[0] and m[1] <= b for a, b, _ in excused)]
+        excused.sort()
+        starts, furthest = [a for a, _, _ in excused], list(accumulate((b for _, b, _ in excused), max))
+        # Of the phrases that start no later than a match, one holds it if the furthest end does.
+        found = [m for m in found if (i := bisect_right(starts, m[0])) == 0 or furthest[i - 1] < m[1]]
     return found
 
 

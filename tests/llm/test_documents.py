@@ -98,6 +98,36 @@ def test_exception_phrases_cancel_matches():
     assert toxicity.matches(lexicon, " the old vlotzo ") == [] and len(toxicity.matches(lexicon, " the vlotzo ")) == 1
 
 
+def test_exceptions_cost_no_more_than_their_number():
+    lexicon = toxicity.Lexicon({" vlotzo ": 5.0}, (" old vlotzo ", " vlotzo old "))
+    text = " old vlotzo old vlotzo x vlotzo y" * 20_000 + " "
+    start = time.monotonic()
+    assert len(toxicity.matches(lexicon, text)) == 20_000 and time.monotonic() - start < 5
+
+
+def test_long_texts_are_summed_in_pieces(monkeypatch):
+    rnd = np.random.default_rng(16)
+    logs, buckets, starts = rnd.random((50, 3)).astype(np.float32), rnd.integers(0, 50, 1000), np.array([0, 1, 7, 300, 301, 950])
+    whole = np.add.reduceat(logs[buckets].astype(float), starts)
+    for piece in (1, 7, 299, 300, 5000):
+        monkeypatch.setattr(language_id, "PIECE", piece)
+        assert language_id.summed(logs, buckets, starts) == pytest.approx(whole)
+
+
+def test_rows_without_an_id_follow_the_lowest_one(spark):
+    texts = {3: "c" * 90, 1: "a" * 90, None: "n" * 90}
+    rows = {r.doc_id: r for r in chunk_prints.compare_edits(frame(spark, list(texts.items()))).collect()}
+    for own, after in ((3, 1), (1, None), (None, 3)):
+        edited = texts[own][:60] + texts[after][:30]
+        assert rows[own].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_rows_without_an_id_share_a_mix(spark):
+    docs = spark.createDataFrame([(None, f"w{i} a b", s) for i in range(500) for s in "xy"], "doc_id long, text string, source string")
+    taken = sum(r["copies"] * r["size"] for r in mixing.mix_sources(docs, share=0.5).collect())
+    assert abs(taken - 1500) <= 6
+
+
 def test_fingerprints_follow_edits(spark, odd, none):
     rnd = random.Random(4)
     texts = [*ODD, *("".join(rnd.choices("abcdefg hij", k=3000)) for _ in range(5))]

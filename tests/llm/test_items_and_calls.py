@@ -56,6 +56,18 @@ def test_scores_do_not_depend_on_blocks_of_items(spark, monkeypatch):
     assert np.allclose([r.score for r in parted], [r.score for r in whole])
 
 
+def test_short_items_and_answers_are_found(spark):
+    rnd = random.Random(4)
+    noise = lambda n: ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(n)]
+    asked = [(i, " ".join(noise(n)), " ".join(noise(m)) or None) for i, (n, m) in enumerate((n, m) for n in range(1, 9) for m in range(4) if n + m > 1)]
+    items = spark.createDataFrame(asked, "item_id long, text string, answer string")
+    texts = [" ".join([*noise(50), question, *([answer] if answer else []), *noise(50)]) for _, question, answer in asked]
+    texts += [" ".join([*noise(50), question, *noise(50)]) for _, question, answer in asked if answer]  # the answer isn't given away
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks.find_leaks(docs, items, question_col="text", answer_col="answer").collect()
+    assert sorted((r.doc_id, int(r.item_id)) for r in found) == [(i, i) for i, _, _ in asked]
+
+
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}, "additionalProperties": False}}
 
 
@@ -70,6 +82,15 @@ def test_calls_are_ordered_checked_and_canonical():
     assert [r["id"] for r in ring] == ["x", "y"] and {r["problem"] for r in ring} == {"calls wait for each other"}
 
 
+def test_odd_schemas_and_arguments_are_reported():
+    schemas = {"f": {"type": ["string", "null"]}, "g": {"type": "thing"}, "h": {}}
+    call = lambda name, arguments: {"id": None, "name": name, "arguments": arguments}
+    given = [("f", "null"), ("f", "true"), ("g", "1"), ("h", '{"a":NaN}'), ("h", "1e999"), ("h", "[" * 100_000), ("h", None)]
+    assert [r["problem"] for r in tool_calls.order_calls([call(*g) for g in given], schemas)] == [
+        None, "arguments is no string or null", "arguments is no thing", "arguments are no JSON", "arguments are no JSON", "arguments are nested too deeply", "arguments are no JSON",
+    ]
+
+
 def test_results_follow_their_calls(spark):
     calls = [("c1", "add", '{"a":1}'), ("c2", "add", '{"a":2}')]
     rows = [(1, 0, "user", "sum up", None, None), (1, 1, "assistant", None, calls, None), (1, 2, "user", "and?", None, None), (1, 3, "tool", "2", None, "c2"), (1, 4, "tool", "1", None, "c1"), (1, 5, "tool", "?", None, "c9"), (None, None, None, None, None, None)]
