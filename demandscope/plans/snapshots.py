@@ -129,7 +129,7 @@ def experiment_scan(spark: SparkSession, tables_dir: str, output_path: str | Non
             F.coalesce("oversized", F.lit(0)).cast("long").alias("oversized"),
         )
     )
-    return merge_by_key(scan, output_path or job_output(spark, "experiment_scan", tables_dir), ["snapshot"], buckets=16)
+    return merge_by_key(scan, output_path or job_output(spark, "experiment_scan", tables_dir), ["snapshot"])
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
