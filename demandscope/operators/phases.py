@@ -7,9 +7,11 @@ final record of a (trial, phase) is its greatest attempt (ties: latest start).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandscope.functions.parsing import WS, strip_ws
+from demandscope.operators.logs import EXCEPTION_NAMES
 from demandscope.operators.snapshots import REQUIRED_ARTIFACTS
 
 PHASE_ORDER = ["evaluate", "plan", "copy_source", "codegen", "execute", "report", "review_card"]
@@ -46,6 +48,40 @@ def failure_classes(events: DataFrame) -> DataFrame:
     )
 
 
+def failure_cause(error: Column) -> Column:
+    """The line that tells why: the last one that starts with a known exception, else the first that isn't blank.
+
+    Blanks and numbers are evened out, so that errors that differ in a path's number or an amount have one cause.
+    """
+    lines = F.transform(F.split(error, "\n"), strip_ws)
+    starts = lambda line: F.exists(F.array(*[F.lit(n) for n in EXCEPTION_NAMES]), lambda name: F.startswith(line, name))
+    told = F.coalesce(F.get(F.reverse(F.filter(lines, starts)), 0), F.get(F.filter(lines, lambda line: line != ""), 0), F.lit(""))
+    return F.regexp_replace(F.regexp_replace(told, f"{WS}+", " "), "[0-9]+", "#")
+
+
+def failure_causes(events: DataFrame) -> DataFrame:
+    """Per phase and cause: failures, trials, those `cured` by a later attempt, time lost, and when it was seen first and last."""
+    done = F.max(F.when(F.col("status") == "completed", F.col("attempt"))).over(Window.partitionBy("run_id", "phase"))
+    failed = events.withColumn("_done", done).where(F.col("error").isNotNull())
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    lost = F.coalesce((micros("ended_at") - micros("started_at")) / 1e6, F.lit(0.0))
+    trials = failed.groupBy("phase", failure_cause(F.col("error")).alias("cause"), "run_id").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.coalesce(F.max("_done") > F.max("attempt"), F.lit(False)).alias("cured"),
+        F.sum(lost).alias("lost_seconds"),
+        F.min("started_at").alias("first_seen"),
+        F.max("started_at").alias("last_seen"),
+    )
+    return trials.groupBy("phase", "cause").agg(
+        F.sum("failures").alias("failures"),
+        F.count(F.lit(1)).alias("trials"),
+        F.count_if("cured").alias("cured"),
+        F.sum("lost_seconds").alias("lost_seconds"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def final_records(events: DataFrame) -> DataFrame:
     last = F.max_by(F.struct("attempt", "status", "artifacts", "started_at", "ended_at"), F.struct("attempt", "started_at"))
     return events.groupBy("run_id", "phase").agg(last.alias("_f")).select(

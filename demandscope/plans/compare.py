@@ -100,6 +100,28 @@ def trial_execute(spark: SparkSession, tables_dir: str, output_path: str | None
     return spark.read.parquet(out)
 
 
+def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candidate's comparison with the first and with the latest load of the actuals, and whether the decision flips."""
+    t = Tables(spark, tables_dir)
+    number, loaded = strict_number("actual", allow_infinity=False), F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    one = F.struct(number.isNotNull().alias("known"), number.alias("value"))
+    loads = t.actuals.groupBy(*sco.JOIN_KEYS).agg(F.max(F.struct(-loaded, one.alias("v")))["v"]["value"].alias("first"), F.max(F.struct(loaded, one.alias("v")))["v"]["value"].alias("latest"))
+    tested = t.forecasts.where(F.col("split") == "test").select("run_id", "split", *sco.JOIN_KEYS, strict_number("prediction", allow_infinity=False).alias("prediction"))
+    pairs = computed_once(tested.join(loads, sco.JOIN_KEYS))
+    shown = {"wape": "new_wape", "wape_delta": "wape_delta", "bias_delta": "bias_delta", "decision": "decision"}
+    first, latest = (
+        compared_pairs(pairs.withColumn("actual", F.col(load)), t.runs).select("run_id", *[F.col(c).alias(f"{load}_{name}") for name, c in shown.items()])
+        for load in ("first", "latest")
+    )
+    restated = pairs.groupBy("run_id").agg(F.count_if(~F.col("first").eqNullSafe(F.col("latest"))).alias("restated"))
+    return first.join(latest, "run_id").join(restated, "run_id", "left").select(
+        "run_id",
+        F.coalesce("restated", F.lit(0)).alias("restated"),
+        *[f"{load}_{name}" for name in shown for load in ("first", "latest")],
+        (F.col("first_decision") != F.col("latest_decision")).alias("flipped"),
+    )
+
+
 def metric_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each candidate's full metric set against its baseline's, metric by metric, with a population check."""
     t = Tables(spark, tables_dir)
@@ -246,3 +268,20 @@ m AS (SELECT candidate AS run_id, slice, count(*) FILTER (side = 'old') AS old_r
   FROM s GROUP BY candidate, slice)
 SELECT *, round(old_wape - new_wape, 6) AS wape_delta, round(abs(new_bias) - abs(old_bias), 6) AS bias_delta FROM m WHERE new_rows > 0
 """
+
+
+def _single_load(order: str) -> str:
+    """The comparison of `TRIAL_EXECUTE_SQL` with one load of each key as its only actual."""
+    return f"""(WITH actuals AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sku, store, ds ORDER BY loaded_at {order}, {_NUM('actual')} DESC NULLS LAST) AS rn
+  FROM actuals) a WHERE rn = 1) SELECT * FROM ({TRIAL_EXECUTE_SQL}) t)"""
+
+
+RESTATEMENT_IMPACT_SQL = f"""
+WITH k AS (SELECT sku, store, ds, {_NUM('actual')} AS v, row_number() OVER (PARTITION BY sku, store, ds ORDER BY loaded_at, {_NUM('actual')} DESC NULLS LAST) AS f,
+  row_number() OVER (PARTITION BY sku, store, ds ORDER BY loaded_at DESC, {_NUM('actual')} DESC NULLS LAST) AS l FROM actuals),
+c AS (SELECT sku, store, ds FROM k GROUP BY sku, store, ds HAVING max(v) FILTER (f = 1) IS DISTINCT FROM max(v) FILTER (l = 1)),
+n AS (SELECT run_id, count(*) AS restated FROM forecasts JOIN c USING (sku, store, ds) WHERE split = 'test' GROUP BY run_id)
+SELECT a.run_id, coalesce(restated, 0) AS restated, a.new_wape AS first_wape, b.new_wape AS latest_wape, a.wape_delta AS first_wape_delta, b.wape_delta AS latest_wape_delta,
+  a.bias_delta AS first_bias_delta, b.bias_delta AS latest_bias_delta, a.decision AS first_decision, b.decision AS latest_decision, a.decision <> b.decision AS flipped
+FROM {_single_load('')} a JOIN {_single_load('DESC')} b ON a.run_id = b.run_id LEFT JOIN n ON n.run_id = a.run_id
+"""

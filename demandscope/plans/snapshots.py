@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandscope.functions import sqltext
 from demandscope.operators import phases as ph
 from demandscope.operators import snapshots as sn
+from demandscope.operators.logs import EXCEPTION_NAMES
 from demandscope.operators.reports import ReportRules, report_checks
 from demandscope.session import job_output
 from demandscope.sources.sinks import merge_by_key
@@ -141,6 +143,17 @@ def failure_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ph.failure_classes(_events(spark, tables_dir))
 
 
+def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failures of all trials by phase and cause, with the time they cost and how many trials a retry cured."""
+    return ph.failure_causes(_events(spark, tables_dir))
+
+
+def publish_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that publishing each candidate run would add, change and remove in its baseline's model code."""
+    t = Tables(spark, tables_dir)
+    return sn.publish_changes(t.repo_files, t.runs)
+
+
 def missing_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required artifacts a phase's final attempt did not leave behind."""
     return ph.missing_artifacts(_events(spark, tables_dir))
@@ -302,3 +315,28 @@ SELECT snapshot, path,
   columns
 FROM x
 """
+
+PUBLISH_PREVIEW_SQL = """
+WITH f AS (SELECT snapshot, path, arg_max(sha256, (mtime, sha256)) AS sha FROM (SELECT *  REPLACE (regexp_replace(path, '^\\./', '') AS path) FROM repo_files) x
+  WHERE (starts_with(path, 'src/') OR path = 'requirements.txt') AND NOT contains(path, '__pycache__') AND NOT ends_with(path, '.pyc') GROUP BY snapshot, path),
+c AS (SELECT run_id, baseline_run_id FROM runs WHERE baseline_run_id IS NOT NULL),
+n AS (SELECT run_id, path, sha FROM c JOIN f ON snapshot = run_id),
+o AS (SELECT run_id, path, sha FROM c JOIN f ON snapshot = baseline_run_id),
+d AS (SELECT coalesce(n.run_id, o.run_id) AS run_id, coalesce(n.path, o.path) AS path, CASE WHEN o.sha IS NULL THEN 'A' WHEN n.sha IS NULL THEN 'D' ELSE 'M' END AS mark
+  FROM n FULL JOIN o ON n.run_id = o.run_id AND n.path = o.path WHERE n.sha IS DISTINCT FROM o.sha)
+SELECT c.run_id, c.baseline_run_id, count(*) FILTER (mark = 'A') AS added, count(*) FILTER (mark = 'M') AS changed, count(*) FILTER (mark = 'D') AS removed,
+  coalesce(list(mark || ' ' || path ORDER BY path) FILTER (mark IS NOT NULL), []) AS changes FROM c LEFT JOIN d ON d.run_id = c.run_id GROUP BY ALL
+"""
+
+_EXCEPTION = "^(" + "|".join(EXCEPTION_NAMES) + ")"
+
+FAILURE_CAUSES_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (run_id, phase, attempt) *, max(CASE WHEN status = 'completed' THEN attempt END) OVER (PARTITION BY run_id, phase) AS done FROM phase_events),
+l AS (SELECT *, list_transform(string_split(error, chr(10)), x -> {sqltext.strip('x')}) AS lines FROM e WHERE error IS NOT NULL),
+c AS (SELECT *, regexp_replace(regexp_replace(coalesce(list_filter(lines, x -> regexp_matches(x, '{_EXCEPTION}'))[-1], list_filter(lines, x -> x <> '')[1], ''),
+  '\\s+', ' ', 'g'), '[0-9]+', '#', 'g') AS cause FROM l),
+t AS (SELECT phase, cause, run_id, count(*) AS n, coalesce(max(done) > max(attempt), false) AS cured, sum(coalesce(epoch_us(ended_at) - epoch_us(started_at), 0) / 1e6) AS lost,
+  min(started_at) AS a, max(started_at) AS b FROM c GROUP BY phase, cause, run_id)
+SELECT phase, cause, CAST(sum(n) AS BIGINT) AS failures, count(*) AS trials, count(*) FILTER (cured) AS cured, sum(lost) AS lost_seconds, min(a) AS first_seen, max(b) AS last_seen
+FROM t GROUP BY phase, cause
+"""
