@@ -332,8 +332,8 @@ _EXCEPTION = "^(" + "|".join(EXCEPTION_NAMES) + ")"
 
 FAILURE_CAUSES_SQL = f"""
 WITH e AS (SELECT DISTINCT ON (run_id, phase, attempt) *, max(CASE WHEN status = 'completed' THEN attempt END) OVER (PARTITION BY run_id, phase) AS done FROM phase_events),
-l AS (SELECT *, list_transform(string_split(error, chr(10)), x -> {sqltext.strip('x')}) AS lines FROM e WHERE error IS NOT NULL),
-c AS (SELECT *, regexp_replace(regexp_replace(coalesce(list_filter(lines, x -> regexp_matches(x, '{_EXCEPTION}'))[-1], list_filter(lines, x -> x <> '')[1], ''),
+l AS (SELECT *, list_transform(string_split(error, chr(10)), lambda x: {sqltext.strip('x')}) AS lines FROM e WHERE error IS NOT NULL),
+c AS (SELECT *, regexp_replace(regexp_replace(coalesce(list_filter(lines, lambda x: regexp_matches(x, '{_EXCEPTION}'))[-1], list_filter(lines, lambda x: x <> '')[1], ''),
   '\\s+', ' ', 'g'), '[0-9]+', '#', 'g') AS cause FROM l),
 t AS (SELECT phase, cause, run_id, count(*) AS n, coalesce(max(done) > max(attempt), false) AS cured, sum(coalesce(epoch_us(ended_at) - epoch_us(started_at), 0) / 1e6) AS lost,
   min(started_at) AS a, max(started_at) AS b FROM c GROUP BY phase, cause, run_id)
