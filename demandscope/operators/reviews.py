@@ -38,7 +38,7 @@ AUTO_SUGGESTION = "keep"
 RECOVERY_ACTIONS = ["resume", "retry-stage", "skip-stage"]
 
 # Lookup kinds of the answer search.
-_SAME_TRIAL, _ANY_TRIAL, _CHAT = "card_trial", "card_any", "chat"
+_SAME_TRIAL, _ANY_TRIAL, CHAT = "card_trial", "card_any", "chat"
 
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -200,7 +200,7 @@ def _message_payload(extra: dict[str, Column]) -> Column:
     return F.struct(*fields, *[c.alias(n) for n, c in extra.items()])
 
 
-def first_answers(
+def answer_parts(
     requests: DataFrame,
     cards: DataFrame,
     messages: DataFrame,
@@ -210,13 +210,13 @@ def first_answers(
     message_extra: dict[str, Column],
     card_filter: Column | None = None,
     message_filter: Column | None = None,
-    bucket_seconds: float = 3600.0,
-) -> DataFrame:
-    """Per request: the first eligible answer as a struct `answer` (NULL when none).
+) -> tuple[DataFrame, DataFrame]:
+    """What requests look for and what may answer them, to be matched on `_dom` and `_key`.
 
-    `cards` are accepted action records; `messages` are de-duplicated chat
-    messages.  `*_extra` add fields to the answer struct (e.g. the decision);
-    `*_filter` narrow which events count at all.
+    The first table has one row per request and kind of answer: `qid`, `trial_id`, `deadline` and the time `_qt` from which an
+    answer counts.  The second has one row per event: its time `_et` in the same unit, and its payload `_p`.  `cards` are
+    accepted action records; `messages` are de-duplicated chat messages.  `*_extra` add fields to the
+    payload (e.g. the decision); `*_filter` narrow which events count at all.
     """
     req = requests.select(
         F.col("request_id").alias("qid"),
@@ -242,25 +242,41 @@ def first_answers(
     if message_filter is not None:
         m = m.where(message_filter)
     m = m.withColumn("_p", _message_payload(message_extra))
-    msg_ev = m.select(F.lit(_CHAT).alias("_dom"), F.col("chat_id").alias("_key"), F.col("_ms").cast("double").alias("_et"), "_p")
+    msg_ev = m.select(F.lit(CHAT).alias("_dom"), F.col("chat_id").alias("_key"), F.col("_ms").cast("double").alias("_et"), "_p")
 
     # One lookup pass for three kinds of answers: cards of the same trial and
     # trial-less cards (seconds, at most one second early), and chat messages
     # (milliseconds, strictly after the request).
     lookups = req.select(
         "qid",
+        "trial_id",
+        "deadline",
         F.explode(
             F.array(
                 F.struct(F.lit(_SAME_TRIAL).alias("_dom"), F.col("trial_id").alias("_key"), F.col("_card_from").alias("_qt")),
                 F.struct(F.lit(_ANY_TRIAL).alias("_dom"), F.lit("").alias("_key"), F.col("_card_from").alias("_qt")),
-                F.struct(F.lit(_CHAT).alias("_dom"), F.col("chat_id").alias("_key"), F.col("_msg_from").alias("_qt")),
+                F.struct(F.lit(CHAT).alias("_dom"), F.col("chat_id").alias("_key"), F.col("_msg_from").alias("_qt")),
             )
         ).alias("_l"),
-    ).select("qid", "_l._dom", "_l._key", "_l._qt").where(F.col("_key").isNotNull())
-    is_chat = F.col("_dom") == _CHAT
+    ).select("qid", "trial_id", "deadline", "_l._dom", "_l._key", "_l._qt").where(F.col("_key").isNotNull())
+    return lookups, cards_ev.unionByName(msg_ev)
+
+
+def event_answer(payload: Column, dom: Column) -> Column:
+    """The answer that an event of `answer_parts` gives, with the fields of `first_answers`."""
+    return _least_struct(F.when(dom != CHAT, payload), F.when(dom == CHAT, payload))
+
+
+def first_answers(requests: DataFrame, *events: DataFrame, bucket_seconds: float = 3600.0, **options) -> DataFrame:
+    """Per request: `request_id`, `trial_id`, `deadline` and the first eligible answer as a struct `answer` (NULL when none).
+
+    Takes what `answer_parts` takes.
+    """
+    lookups, found = answer_parts(requests, *events, **options)
+    is_chat = F.col("_dom") == CHAT
     hits = next_event(
         lookups,
-        cards_ev.unionByName(msg_ev),
+        found,
         key=["_dom", "_key"],
         query_time="_qt",
         event_time="_et",
@@ -270,10 +286,11 @@ def first_answers(
         out="_hit",
     )
     per_request = hits.groupBy("qid").agg(
-        F.min(F.when(F.col("_dom") != _CHAT, F.col("_hit"))).alias("_card"),
-        F.min(F.when(F.col("_dom") == _CHAT, F.col("_hit"))).alias("a3"),
+        F.min(F.when(F.col("_dom") != CHAT, F.col("_hit"))).alias("_card"),
+        F.min(F.when(F.col("_dom") == CHAT, F.col("_hit"))).alias("a3"),
     )
-    out = req.join(per_request, "qid", "left")
+    deadline = F.when(F.col("timeout_s") > 0, F.col("requested_at") + F.col("timeout_s"))
+    out = requests.select(F.col("request_id").alias("qid"), "trial_id", deadline.alias("deadline")).join(per_request, "qid", "left")
     card = F.col("_card")
     card = F.when(F.col("deadline").isNull() | (card["t"] <= F.col("deadline")), card)
     message = F.when(
