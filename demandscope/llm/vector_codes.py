@@ -155,12 +155,13 @@ def first_entries(vectors: DataFrame, parts: int, entries: int, scale: float, id
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & finite)
     found = whole.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).orderBy("id", "vector")
-    found = [np.floor(np.array(r.vector, np.float64) * scale) for r in found.limit(entries).collect()]
-    if not found:
+    first = found.first()
+    if first is None:
         return np.zeros((parts, 0, 0))
-    length = len(found[0])
-    if length % parts or any(len(v) != length for v in found):
-        raise ValueError(f"vectors must have one length, a multiple of {parts}")
+    length = len(first.vector)
+    if length % parts:
+        raise ValueError(f"vectors must have a multiple of {parts} components, not {length}")
+    found = [np.floor(np.array(r.vector, np.float64) * scale) for r in found.where(F.size("vector") == length).limit(entries).collect()]
     return np.stack(found).reshape(-1, parts, length // parts).transpose(1, 0, 2)
 
 
@@ -169,7 +170,7 @@ def encode_vectors(
 ) -> tuple[DataFrame, np.ndarray]:
     """Rows `id`, `label`, `codes` (array, one entry number per part) and `error` (squared distance), and the codebooks.
 
-    Vectors that are null or empty, have a null, infinite or NaN component, or differ in length from the first ones are
+    Vectors that are null or empty, have a null, infinite or NaN component, or differ in length from the one with the lowest id are
     left out.  Components count as floor(scale * x).  A null id is kept but never starts a codebook.
     Repeated rows count each time.  Without any vector the result is empty, and so are the codebooks.
     """

@@ -69,7 +69,7 @@ def test_vector_codes_equal_a_full_search(spark, rounds):
     vectors = (rnd.integers(-3, 4, (400, 8)) / 256).tolist() + [[0.5] * 8] * 50
     rows = [(i, v, None if i % 3 else 1, "x") for i, v in enumerate(vectors)]
     broken = [None, [], [None] * 8, [float("nan")] * 8, [0.1] * 7 + [float("inf")]]
-    rows += [(-1 - i, v, 1, "x") for i, v in enumerate(broken)]
+    rows += [(-1 - i, v, 1, "x") for i, v in enumerate(broken)] + [(3, [0.5] * 4, 1, "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, codes string").repartition(5)
     coded, books = vector_codes.encode_vectors(table, parts=4, entries=16, rounds=rounds)
     codes, errors, plain = plain_codes(vectors, 4, 16, rounds)
