@@ -46,15 +46,15 @@ def apply_calibration(pairs: DataFrame, factors: DataFrame, apply_split: str = "
 
 def reconcile_topdown(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
     """Scale each candidate run's predictions so store-day totals match its baseline run's."""
-    rows = forecasts.distinct().withColumn("prediction", strict_number(F.col("prediction"))).where(
+    # Dealt once: dropping repeats, totals and the join with these all find their rows in one partition.
+    rows = forecasts.repartition("run_id", "store", "ds").distinct().withColumn("prediction", strict_number(F.col("prediction"))).where(
         F.col("prediction").isNotNull()
     )
-    totals = rows.groupBy("run_id", "store", "ds").agg(F.sum("prediction").alias("_total"))
+    totals = rows.groupBy("run_id", "store", "ds").agg(F.sum("prediction").alias("run_total"))
     pairs = runs.where(F.col("baseline_run_id").isNotNull()).select("run_id", "baseline_run_id")
-    cand = rows.join(pairs, "run_id")
-    cand = cand.join(totals.withColumnRenamed("_total", "run_total"), ["run_id", "store", "ds"], "left")
-    base = totals.withColumnRenamed("run_id", "baseline_run_id").withColumnRenamed("_total", "base_total")
-    cand = cand.join(base, ["baseline_run_id", "store", "ds"], "left")
+    base = totals.withColumnsRenamed({"run_id": "baseline_run_id", "run_total": "base_total"})
+    both = totals.join(pairs, "run_id").join(base, ["baseline_run_id", "store", "ds"], "left").drop("baseline_run_id")
+    cand = rows.join(pairs.select("run_id"), "run_id", "left_semi").join(both, ["run_id", "store", "ds"], "left")
     scaled = F.col("run_total").isNotNull() & F.col("base_total").isNotNull() & (F.col("run_total") > 0)
     return cand.select(
         "run_id",
