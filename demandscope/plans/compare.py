@@ -17,7 +17,7 @@ from demandscope.operators import snapshots as sn
 from demandscope.operators.anomalies import anomaly_rows
 from demandscope.operators.attempts import KEEP_MAX_BIAS_GROWTH, KEEP_MIN_WAPE_GAIN
 from demandscope.operators.lineage import INVALID_WAPE
-from demandscope.session import computed_once, job_output
+from demandscope.session import computed_once, job_output, stored_once
 from demandscope.sources.tables import Tables
 
 
@@ -163,7 +163,7 @@ def slice_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_context(spark: SparkSession, tables_dir: str, top_scenes: int = 3) -> DataFrame:
     """One record per run gathering metrics, leading scenes, bad cases, anomalies, log summary and comparison."""
     t = Tables(spark, tables_dir)
-    pairs = computed_once(sco.run_pairs(t.forecasts, t.actuals))
+    pairs = stored_once(sco.run_pairs(t.forecasts, t.actuals))
     numeric = sco.numeric_pairs(pairs)
     metrics = computed_once(sco.run_metrics(numeric))
     totals = computed_once(sc.scene_totals(pairs))
@@ -198,7 +198,7 @@ def suggestion_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     from demandscope.operators.suggestions import fire_rules
 
     t = Tables(spark, tables_dir)
-    pairs = computed_once(sco.run_pairs(t.forecasts, t.actuals))
+    pairs = stored_once(sco.run_pairs(t.forecasts, t.actuals))
     numeric = sco.numeric_pairs(pairs)
     metrics = sco.run_metrics(numeric)
     totals = computed_once(sc.scene_totals(pairs))
