@@ -23,7 +23,7 @@ from demandscope.functions.parsing import number_or_nan, with_fenced_columns
 from demandscope.operators import badcases as bc
 from demandscope.operators import scenes as sc
 from demandscope.operators import scoring as sco
-from demandscope.session import computed_once
+from demandscope.session import stored_once
 from demandscope.sources.files import CSV_TEXT, PairLayout, pair_layout, read_csv_strings
 
 # Columns of either file that describe a day or a series further; scene labels use those that are there.
@@ -126,7 +126,7 @@ def evaluate_files(spark: SparkSession, pairs: Iterable[FilePair], output_path:
     metrics, scenes, badcases, matched = [], [], [], []
     for group in groups.values():
         layout = layouts[group[0].run_id]
-        rows = computed_once(matched_rows(spark, group, found, layout))
+        rows = stored_once(matched_rows(spark, group, found, layout))
         numeric = sco.numeric_pairs(rows)
         errors = sco.with_errors(numeric).drop(*DESCRIBING)
         names = F.array(*[F.lit(k) for k in layout.keys if k != layout.date]).cast("array<string>")
