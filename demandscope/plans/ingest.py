@@ -17,7 +17,8 @@ CLEAN_FORECAST_COLUMNS = ["run_id", "split", "sku", "store", "day", "prediction"
 
 def clean_forecasts(forecasts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with reason) from raw forecast rows; exact repeats kept once."""
-    rows = forecasts.distinct()
+    # Dealt first: else each task would hold all different rows of its part of the input to look for repeats.
+    rows = forecasts.repartition(*forecasts.columns).distinct()
     typed = rows.withColumns(
         {"_pred": strict_number(F.col("prediction"), allow_infinity=False), "_day": parse_day(F.col("ds"))}
     )

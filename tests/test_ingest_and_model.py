@@ -22,6 +22,13 @@ def test_forecast_ingest_keeps_every_distinct_row(spark):
     assert first == again == clean.count()
 
 
+def test_repeats_are_sought_after_rows_are_dealt(spark, sf001, capsys):
+    clean, _ = clean_forecasts(spark.read.parquet(f"{sf001}/forecasts.parquet"))
+    clean.explain()
+    before, dealt, after = capsys.readouterr().out.partition("Exchange")
+    assert dealt and "Aggregate" in before and "Aggregate" not in after
+
+
 def test_actuals_merge_is_order_free_and_idempotent(spark):
     d = sf_dir("0.01")
     typed = act.typed_actuals(spark.read.parquet(f"{d}/actuals.parquet")).where(F.col("day").isNotNull())
