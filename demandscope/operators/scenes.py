@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandscope.functions.parsing import is_nan_safe, lenient_number, parse_day, safe_ratio, truthy
+from demandscope.functions.parsing import is_nan_safe, is_weekend, lenient_number, safe_ratio, truthy
 from demandscope.operators.quantiles import nearest_rank_quantiles
 from demandscope.operators.scoring import lenient_pairs
 from demandscope.session import computed_once
@@ -27,14 +27,11 @@ HISTORY_SHORT_DAYS = 30
 FLAGS = {"is_holiday": "holiday", "is_peak_day": "peak_day", "is_long_tail": "long_tail"}
 
 
-def _flag(col: str, yes: str) -> F.Column:
-    return F.when(truthy(col), F.lit(yes)).otherwise(F.lit(f"not_{yes}"))
-
-
-def _day_kind(columns: list[str]) -> F.Column:
-    if "ds" not in columns:
+def _day_kind(pairs: DataFrame) -> F.Column:
+    if "ds" not in pairs.columns:
         return F.lit(None).cast("string")
-    return F.when(F.dayofweek(parse_day("ds")).isin(1, 7), "weekend").otherwise("weekday")
+    weekend = F.col("is_weekend") if "is_weekend" in pairs.columns else is_weekend("ds")
+    return F.when(weekend, "weekend").otherwise("weekday")
 
 
 def _target_tier() -> F.Column:
@@ -48,16 +45,18 @@ def _target_tier() -> F.Column:
     )
 
 
-def _circumstances(columns: list[str]) -> F.Column:
-    """The parts of a label after the target tier; flags and history only where there is a column for them."""
+def _circumstances(pairs: DataFrame) -> F.Column:
+    """The parts of a label after the target tier; flags and history only where there is a column for them, as text or already typed."""
+    kinds = dict(pairs.dtypes)
     e = F.col("prediction") - F.col("actual")
     direction = (
         F.when(is_nan_safe(e), "exact").when(e > 0, "overestimate").when(e < 0, "underestimate").otherwise("exact")
     )
-    h = lenient_number("history_days")
+    h = F.col("history_days") if kinds.get("history_days") == "double" else lenient_number("history_days")
     history = F.when(~is_nan_safe(h) & (h < HISTORY_SHORT_DAYS), "short_history").otherwise("enough_history")
-    parts = [_flag(c, yes) for c, yes in FLAGS.items() if c in columns]
-    return F.concat_ws(";", direction, *parts, *([history] if "history_days" in columns else []))
+    flags = {yes: F.col(c) if kinds[c] == "boolean" else truthy(c) for c, yes in FLAGS.items() if c in kinds}
+    parts = [F.when(flag, yes).otherwise(f"not_{yes}") for yes, flag in flags.items()]
+    return F.concat_ws(";", direction, *parts, *([history] if "history_days" in kinds else []))
 
 
 def _quartiles(pairs: DataFrame, rows: str | None = None) -> DataFrame:
@@ -67,7 +66,7 @@ def _quartiles(pairs: DataFrame, rows: str | None = None) -> DataFrame:
 def scene_rows(pairs: DataFrame) -> DataFrame:
     """Every one of the `run_pairs` with its scene label; they are used twice, so compute them once before."""
     pairs = lenient_pairs(pairs)
-    label = F.concat_ws(";", _day_kind(pairs.columns), _target_tier(), _circumstances(pairs.columns))
+    label = F.concat_ws(";", _day_kind(pairs), _target_tier(), _circumstances(pairs))
     return pairs.join(_quartiles(pairs), "run_id").select(
         "run_id", "split", "sku", "store", "ds", "actual", "prediction", label.alias("scene")
     )
@@ -82,7 +81,7 @@ def scene_totals(pairs: DataFrame) -> DataFrame:
     e = F.col("prediction") - F.col("actual")
     sums = computed_once(
         lenient_pairs(pairs)
-        .groupBy("run_id", "actual", _day_kind(pairs.columns).alias("_day"), _circumstances(pairs.columns).alias("_rest"))
+        .groupBy("run_id", "actual", _day_kind(pairs).alias("_day"), _circumstances(pairs).alias("_rest"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.abs(e)).alias("abs_error_sum"), F.sum(e).alias("bias_sum"))
     )
     label = F.concat_ws(";", "_day", _target_tier(), "_rest")
